@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.stats import approx_quantiles, exact_quantiles, skewness_g1
+from riskframe.session import ship_package
 
 NUMERIC = ("amount", "value", "fraud_result")
 CATEGORICAL = ("product_category", "channel_id", "pricing_strategy", "country_code", "provider_id")
@@ -216,6 +217,7 @@ def _density(df: DataFrame, columns: Sequence[str], points: int, binned: bool, b
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
+    ship_package(df.sparkSession)
     sums = values.mapInPandas(_kde_partials(grids), _DENSITY_SCHEMA).groupBy("col", "point").agg(F.sum("s").alias("s"))
     spark = df.sparkSession
     grid_rows = [

@@ -32,3 +32,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the configured root (needed by ``DataFrame.checkpoint``)."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """A file-stream source for ``path``: a folder as is, or a single file as its folder plus a name filter."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), {"pathGlobFilter": hpath.getName()}
+    return path, {}
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Steps that run NumPy/pandas code inside tasks reference functions of this package; when
+    the package is not installed on the executors, a zip of it is added with ``addPyFile``
+    (the same mechanism as ``--py-files``).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import riskframe
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(riskframe.__file__))
+    handle, archive = tempfile.mkstemp(prefix="riskframe-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
