@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,51 +89,95 @@ def _kmeans_pp(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray
     return np.array(centers)
 
 
+_STEP_SCHEMA = "start int, cluster int, n long, s0 double, s1 double, s2 double, sse double, changed long"
+
+
+def _lloyd_step(current: dict, previous: dict, k: int):
+    """Per-partition partial sums of one Lloyd step for every active start (NumPy inside the task)."""
+
+    def step(batches):
+        acc = {}
+        for pdf in batches:
+            x = pdf[list(SCALED)].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            for s, centers in current.items():
+                d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+                a = d.argmin(axis=1)
+                changed = 0
+                if previous.get(s) is not None:
+                    dp = ((x[:, None, :] - previous[s][None, :, :]) ** 2).sum(axis=2)
+                    changed = int((dp.argmin(axis=1) != a).sum())
+                sse = float(d[np.arange(len(x)), a].sum())
+                for j in range(k):
+                    m = a == j
+                    sums = x[m].sum(axis=0) if m.any() else np.zeros(len(SCALED))
+                    row = acc.setdefault((s, j), [0, np.zeros(len(SCALED)), 0.0, 0])
+                    row[0] += int(m.sum())
+                    row[1] += sums
+                acc[(s, 0)][2] += sse
+                acc[(s, 0)][3] += changed
+        if acc:
+            keys = sorted(acc)
+            yield pd.DataFrame({
+                "start": [s for s, _ in keys], "cluster": [j for _, j in keys],
+                "n": [acc[key][0] for key in keys],
+                "s0": [acc[key][1][0] for key in keys], "s1": [acc[key][1][1] for key in keys],
+                "s2": [acc[key][1][2] for key in keys],
+                "sse": [acc[key][2] for key in keys], "changed": [acc[key][3] for key in keys],
+            })
+
+    return step
+
+
 def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int = 10, seed: int = 42,
            max_iter: int = 300, pool_size: int = 4096) -> tuple[DataFrame, np.ndarray, float]:
     """Best-of-``starts`` k-means on the scaled RFM space.
 
-    Returns (key, cluster) assignments, the centres in cluster order, and the inertia.
-    Clusters are renumbered by ascending centre compared as (recency, frequency, monetary).
+    Each Lloyd iteration of all active starts is one Spark job: every partition computes,
+    in NumPy, its points' nearest centre under each start and emits per-(start, cluster)
+    counts and coordinate sums; a tiny aggregation combines them.  A start stops when no
+    point changes cluster.  Returns (key, cluster), the centres in cluster order and the
+    inertia.  Clusters are renumbered by ascending centre as (recency, frequency, monetary).
     """
+    from riskframe.session import ship_package
+
+    ship_package(points.sparkSession)
     pts = points.select(key, *SCALED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pool = _candidate_pool(pts, key, seed, pool_size)
         if len(pool) == 0:
             empty = pts.select(key, F.lit(None).cast("int").alias("cluster"))
             return empty, np.zeros((0, len(SCALED))), 0.0
-        current = [_kmeans_pp(pool, k, np.random.default_rng(seed + s)) for s in range(starts)]
-        previous = [None] * starts
-        done = [False] * starts
-        sse = [None] * starts
+        current = {s: _kmeans_pp(pool, k, np.random.default_rng(seed + s)) for s in range(starts)}
+        previous: dict = {s: None for s in range(starts)}
+        done: dict = {}
+        sse: dict = {}
+        coords = pts.select(*SCALED)
         for _ in range(max_iter):
-            active = [s for s in range(starts) if not done[s]]
+            active = {s: c for s, c in current.items() if s not in done}
             if not active:
                 break
-            aggs = []
+            step = coords.mapInPandas(_lloyd_step(active, {s: previous[s] for s in active}, k), _STEP_SCHEMA)
+            rows = step.groupBy("start", "cluster").agg(
+                *[F.sum(c).alias(c) for c in ("n", "s0", "s1", "s2", "sse", "changed")]).collect()
+            by_start: dict = {}
+            for r in rows:
+                by_start.setdefault(r.start, {})[r.cluster] = r
             for s in active:
-                a = _assign(current[s])
-                aggs.append(F.sum(F.least(*[_sq_dist(c) for c in current[s]]) if k > 1 else _sq_dist(current[s][0])).alias(f"sse{s}"))
-                if previous[s] is not None:
-                    aggs.append(F.count_if(a != _assign(previous[s])).alias(f"chg{s}"))
-                for j in range(k):
-                    aggs.append(F.count_if(a == j).alias(f"n{s}_{j}"))
-                    aggs += [F.sum(F.when(a == j, F.col(c))).alias(f"s{s}_{j}_{i}") for i, c in enumerate(SCALED)]
-            row = pts.agg(*aggs).first()
-            for s in active:
-                sse[s] = row[f"sse{s}"]
-                if previous[s] is not None and row[f"chg{s}"] == 0:
+                stats = by_start.get(s, {})
+                sse[s] = sum(r.sse for r in stats.values())
+                changed = sum(r.changed for r in stats.values())
+                if previous[s] is not None and changed == 0:
                     done[s] = True
                     continue
                 means = current[s].copy()
-                for j in range(k):
-                    n = row[f"n{s}_{j}"]
-                    if n:
-                        means[j] = [row[f"s{s}_{j}_{i}"] / n for i in range(len(SCALED))]
+                for j, r in stats.items():
+                    if r.n:
+                        means[j] = [r.s0 / r.n, r.s1 / r.n, r.s2 / r.n]
                 previous[s], current[s] = current[s], means
         best = min(range(starts), key=lambda s: (sse[s], s))
-        centers = previous[best] if done[best] else current[best]
-        # The converged assignment is the one under `centers`; renumber by ascending centre.
+        centers = previous[best] if best in done else current[best]
         assign = _assign(centers)
         sizes = pts.groupBy(assign.alias("c")).count().collect()
         non_empty = {r.c for r in sizes if r["count"] > 0}
