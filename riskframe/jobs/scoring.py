@@ -37,11 +37,18 @@ def score_requests(requests: DataFrame, scorer: LogisticScorer) -> tuple[DataFra
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the request table; rejects are written beside the scores with their reason."""
-    scores, rejects = score_requests(table(spark, data_dir, "score_requests"), default_scorer())
+    """Score the request table; rejects are written beside the scores with their reason.
+
+    Requests are validated and deduplicated in one pass whose result is written once; the
+    score and reject tables are then cheap reads of it.
+    """
     out = output_dir(spark, "score_batch")
-    rejects.write.parquet(out + "/rejects")
-    scores.write.parquet(out + "/scores")
+    checked = validate_requests(table(spark, data_dir, "score_requests")).dropDuplicates(["request_id"])
+    checked.write.parquet(out + "/validated")
+    validated = spark.read.parquet(out + "/validated")
+    validated.where(~F.col("accepted")).select("request_id", "received_at", "reason").write.parquet(out + "/rejects")
+    scores = default_scorer().transform(validated.where("accepted"))
+    scores.select("request_id", "risk_probability", "risk_class", "is_high_risk").write.parquet(out + "/scores")
     return spark.read.parquet(out + "/scores")
 
 

@@ -32,10 +32,11 @@ def rfm_space(rfm: DataFrame, key: str = "account_id", columns: Sequence[str] =
     The statistics are a scalar subquery over the customer table, so this stays one lazy plan.
     """
     filled = rfm.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
-    stats = filled.agg(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in columns])
+    stats = filled.agg(F.struct(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in columns]))
+    every = stats.scalar()
     out = [F.col(key)]
     for c, name in zip(columns, SCALED):
-        st = stats.select(F.col(c)).scalar()
+        st = every[c]
         z = F.when(st["s"] > 0, (F.col(c) - st["m"]) / st["s"]).otherwise(F.lit(0.0))
         out.append(z.alias(name))
     return filled.select(*out)
