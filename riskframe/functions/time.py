@@ -23,7 +23,7 @@ def parse_event_time(text: str | Column) -> Column:
     """Parse ``YYYY-MM-DD[T ]HH:MM:SS[Z]`` as a UTC timestamp; anything else gives null."""
     t = _col(text)
     iso = F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 8), F.lit("Z"))
-    return F.when(t.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    return F.when(t.rlike(EVENT_TIME_SHAPE), iso.try_cast("timestamp"))
 
 
 def utc_timestamp_literal(iso_utc: str) -> Column:
