@@ -11,6 +11,7 @@ nearest to its own cluster's mean.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -132,7 +133,8 @@ def _lloyd_step(current: dict, previous: dict, k: int):
 
 
 def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int = 10, seed: int = 42,
-           max_iter: int = 300, pool_size: int = 4096) -> tuple[DataFrame, np.ndarray, float]:
+           max_iter: int = 300, pool_size: int = 4096,
+           rows_per_task: int = 250_000) -> tuple[DataFrame, np.ndarray, float]:
     """Best-of-``starts`` k-means on the scaled RFM space.
 
     Each Lloyd iteration of all active starts is one Spark job: every partition computes,
@@ -146,6 +148,11 @@ def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int =
     ship_package(points.sparkSession)
     pts = points.select(key, *SCALED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Each iteration is one pass over the cached points; size partitions by rows so a
+        # small customer table runs in a few tasks and a large one in many.
+        n_points = pts.count()
+        coords = pts.select(*SCALED).repartition(max(1, math.ceil(n_points / rows_per_task))).persist(
+            StorageLevel.MEMORY_AND_DISK)
         pool = _candidate_pool(pts, key, seed, pool_size)
         if len(pool) == 0:
             empty = pts.select(key, F.lit(None).cast("int").alias("cluster"))
@@ -154,28 +161,27 @@ def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int =
         previous: dict = {s: None for s in range(starts)}
         done: dict = {}
         sse: dict = {}
-        coords = pts.select(*SCALED)
         for _ in range(max_iter):
             active = {s: c for s, c in current.items() if s not in done}
             if not active:
                 break
-            step = coords.mapInPandas(_lloyd_step(active, {s: previous[s] for s in active}, k), _STEP_SCHEMA)
-            rows = step.groupBy("start", "cluster").agg(
-                *[F.sum(c).alias(c) for c in ("n", "s0", "s1", "s2", "sse", "changed")]).collect()
+            # At most (partitions x starts x k) partial rows come back; they are summed here.
+            rows = coords.mapInPandas(_lloyd_step(active, {s: previous[s] for s in active}, k), _STEP_SCHEMA).collect()
             by_start: dict = {}
             for r in rows:
-                by_start.setdefault(r.start, {})[r.cluster] = r
+                acc = by_start.setdefault(r.start, {}).setdefault(r.cluster, np.zeros(6))
+                acc += [r.n, r.s0, r.s1, r.s2, r.sse, r.changed]
             for s in active:
                 stats = by_start.get(s, {})
-                sse[s] = sum(r.sse for r in stats.values())
-                changed = sum(r.changed for r in stats.values())
+                sse[s] = float(sum(v[4] for v in stats.values()))
+                changed = int(sum(v[5] for v in stats.values()))
                 if previous[s] is not None and changed == 0:
                     done[s] = True
                     continue
                 means = current[s].copy()
-                for j, r in stats.items():
-                    if r.n:
-                        means[j] = [r.s0 / r.n, r.s1 / r.n, r.s2 / r.n]
+                for j, v in stats.items():
+                    if v[0]:
+                        means[j] = v[1:4] / v[0]
                 previous[s], current[s] = current[s], means
         best = min(range(starts), key=lambda s: (sse[s], s))
         centers = previous[best] if best in done else current[best]
@@ -188,6 +194,8 @@ def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int =
         return result, centers[order], float(sse[best])
     finally:
         pts.unpersist()
+        if "coords" in locals():
+            coords.unpersist()
 
 
 # ---------------------------------------------------------------- high-risk cluster

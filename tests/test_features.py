@@ -104,3 +104,26 @@ def test_prune_collinear(spark, sf001):
     assert rows[0].dropped is False
     for r in rows:
         assert r.dropped == (r.dropped_because is not None)
+
+
+def test_prune_collinear_matches_pandas(spark, sf001):
+    import numpy as np
+
+    from riskframe.operators.customers import BEHAVIOUR_FEATURES
+
+    pdf = customer_jobs.customer_behaviour(spark, sf001).toPandas()
+    cols = list(BEHAVIOUR_FEATURES)
+    expected = []
+    for j, c in enumerate(cols):
+        because = None
+        for i in range(j):
+            pair = pdf[[cols[i], c]].astype(float).dropna()
+            if len(pair) < 2 or pair[cols[i]].std() == 0 or pair[c].std() == 0:
+                continue
+            r = np.corrcoef(pair[cols[i]], pair[c])[0, 1]
+            if abs(r) > 0.7:
+                because = cols[i]
+                break
+        expected.append((c, j, because is not None, because))
+    got = [tuple(r) for r in jobs.prune_collinear(spark, sf001).collect()]
+    assert got == expected
