@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions.stats import approx_quantiles, exact_quantiles, pearson
 from riskframe.sources.ledger import REQUIRED_COLUMNS

@@ -314,3 +314,17 @@ def label_summary(customer_labels: DataFrame, transaction_labels: DataFrame, lab
         )
 
     return grain(customer_labels, "customer").unionByName(grain(transaction_labels, "transaction"))
+
+
+def modelling_rows(df: DataFrame, rfm: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per transaction: id, label, amount, value and the account's RFM figures, all features double, nulls 0."""
+    per_account = labels.join(rfm.select("account_id", "recency_days", "frequency", "monetary_total"), "account_id")
+    joined = attach_labels(
+        df.select("transaction_id", "account_id", "amount", "value"), per_account,
+        carry=("recency_days", "frequency", "monetary_total"),
+    )
+    feats = ["amount", "value", "recency_days", "frequency", "monetary_total"]
+    return joined.select(
+        "transaction_id", F.col("is_high_risk").cast("int").alias("is_high_risk"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats],
+    )
