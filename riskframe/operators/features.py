@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clip
-from riskframe.functions.stats import exact_quantiles, pearson
+from riskframe.functions.stats import exact_quantile_values, pearson
 
 OTHER = "Other"
 
@@ -232,9 +232,9 @@ class OutlierCapper(_ColumnsEstimator):
         state = {}
         if self.getOrDefault(self.method) == "iqr":
             k = self.getOrDefault(self.multiplier)
-            row = df.agg(*[exact_quantiles(c, [0.25, 0.75]).alias(f"q{i}") for i, c in enumerate(cols)]).first()
-            for i, c in enumerate(cols):
-                q = row[f"q{i}"]
+            quartiles = exact_quantile_values(df, cols, [0.25, 0.75])
+            for c in cols:
+                q = quartiles[c]
                 if q is None or q[0] is None:
                     state[c] = (None, None)
                 else:

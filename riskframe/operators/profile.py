@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.stats import approx_quantiles, exact_quantiles, skewness_g1
+from riskframe.functions.stats import approx_quantiles, exact_quantile_values, skewness_g1
 from riskframe.session import ship_package
 
 NUMERIC = ("amount", "value", "fraud_result")
@@ -58,10 +58,14 @@ def column_overview(df: DataFrame) -> DataFrame:
 def numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC, approx: bool = False,
                     accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column (exact or approximate quartiles)."""
+    exact = None if approx else exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = approx_quantiles(c, [0.25, 0.5, 0.75], accuracy) if approx else exact_quantiles(c, [0.25, 0.5, 0.75])
+        if approx:
+            q = approx_quantiles(c, [0.25, 0.5, 0.75], accuracy)
+        else:
+            q = F.array(*[F.lit(v).cast("double") for v in exact[c]])
         aggs += [
             F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), q.alias(f"q{i}"),
@@ -266,12 +270,12 @@ def top_categories(df: DataFrame, columns: Sequence[str] = CATEGORICAL, top: int
 
 def box_stats(df: DataFrame, columns: Sequence[str] = NUMERIC, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (most extreme values inside the fences) and points beyond, per column."""
-    q = df.agg(*[exact_quantiles(c, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, c in enumerate(columns)]).first()
+    q = exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
     aggs, structs = [], []
     for i, c in enumerate(columns):
-        quart = q[f"q{i}"]
+        quart = q[c]
         x = F.col(c).cast("double")
-        if quart is None:
+        if quart is None or quart[0] is None:
             q1 = med = q3 = None
             aggs += [F.lit(None).cast("double").alias(f"lw{i}"), F.lit(None).cast("double").alias(f"uw{i}"),
                      F.lit(0).cast("bigint").alias(f"nb{i}")]

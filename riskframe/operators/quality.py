@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.stats import approx_quantiles, exact_quantiles, pearson
+from riskframe.functions.stats import approx_quantiles, exact_quantile_values, pearson
 from riskframe.sources.ledger import REQUIRED_COLUMNS
 
 # Expected ledger column types: name -> accepted SQL type names.
@@ -101,11 +101,14 @@ def duplicate_rows(df: DataFrame, subsets: dict[str, Sequence[str]] | None = Non
 
 
 def _quartile_bounds(df: DataFrame, columns: Sequence[str], k: float, approx: bool) -> dict:
-    quant = approx_quantiles if approx else exact_quantiles
-    stats = df.agg(*[quant(c, [0.25, 0.75]).alias(c) for c in columns]).first()
+    if approx:
+        stats = df.agg(*[approx_quantiles(c, [0.25, 0.75]).alias(c) for c in columns]).first()
+        quartiles = {c: stats[c] for c in columns}
+    else:
+        quartiles = exact_quantile_values(df, columns, [0.25, 0.75])
     bounds = {}
     for c in columns:
-        q = stats[c]
+        q = quartiles[c]
         if q is None or q[0] is None:
             bounds[c] = (None, None, None, None)
         else:

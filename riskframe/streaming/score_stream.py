@@ -17,12 +17,23 @@ REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 
 
 def run_score_stream(spark: SparkSession, source: str, out: str, checkpoint: str, scorer: LogisticScorer,
-                     files_per_batch: int | None = None) -> None:
+                     files_per_batch: int | None = None, retry_horizon: str | None = None) -> None:
+    """Score everything available, then stop; call again to resume from the checkpoint.
+
+    By default every request id ever answered stays in the deduplication state, so a retry
+    is recognised however late it comes.  With ``retry_horizon`` (e.g. ``"7 days"``) ids
+    are forgotten once the arrival-time watermark passes them, which bounds the state for
+    unbounded streams.
+    """
     folder, options = stream_location(spark, source)
     reader = spark.readStream.schema(REQUEST_SCHEMA).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    checked = validate_requests(reader.parquet(folder)).dropDuplicates(["request_id"])
+    checked = validate_requests(reader.parquet(folder))
+    if retry_horizon:
+        checked = checked.withWatermark("received_at", retry_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        checked = checked.dropDuplicates(["request_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

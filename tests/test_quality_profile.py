@@ -87,3 +87,21 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
             lo, hi = np.searchsorted(xs, q, "left"), np.searchsorted(xs, q, "right")
             assert lo < hi, "must be an actual value"
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_bounded_exact_quantiles_match_numpy(spark):
+    from riskframe.functions.stats import exact_quantile_values
+
+    rng = np.random.default_rng(7)
+    # Made-up heavy-tailed values with a large block of ties and negative credits.
+    xs = np.concatenate([rng.lognormal(5, 2, 4000).round(2), np.full(1500, 7.0), -rng.exponential(100, 800).round(1)])
+    df = spark.createDataFrame([(float(x), float(x) if i % 3 else None) for i, x in enumerate(xs)], "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    forced = exact_quantile_values(df, ["a", "b"], probs, small_n=0, max_bracket=50)
+    direct = exact_quantile_values(df, ["a", "b"], probs)
+    kept = np.array([x for i, x in enumerate(xs) if i % 3])
+    for got in (forced, direct):
+        assert np.allclose(got["a"], [np.quantile(xs, p) for p in probs], rtol=1e-12)
+        assert np.allclose(got["b"], [np.quantile(kept, p) for p in probs], rtol=1e-12)
+    empty = spark.createDataFrame([(None,)], "a double")
+    assert exact_quantile_values(empty, ["a"], [0.5]) == {"a": [None]}
