@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clip
+from riskframe.functions.ranking import top_per_group
 from riskframe.functions.stats import exact_quantile_values, pearson
 
 OTHER = "Other"
@@ -93,9 +94,8 @@ class TopNBinner(_ColumnsEstimator):
             F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("m")
         ).select("m.*")
         counts = stacked.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        rank = F.row_number().over(Window.partitionBy("c").orderBy(F.desc("n"), F.asc("v")))
         limits = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(int(top_n[c])))])
-        kept = counts.select("c", "v", rank.alias("r")).where(F.col("r") <= limits[F.col("c")])
+        kept = top_per_group(counts, "c", [F.desc("n"), F.asc("v")], limits[F.col("c")], name="r", spread_by="v")
         levels = {c: [] for c in cols}
         for row in kept.orderBy("c", "r").collect():
             levels[row.c].append(row.v)
@@ -320,7 +320,8 @@ def woe_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
 
     Each feature uses its rows where both feature and target are non-null; a feature
     whose rows hold fewer than two target classes gives no rows.  Totals per feature
-    come from a window over the per-level counts (one row per level), not the ledger.
+    aggregate the per-level counts (map-side combined) and join back as a table with one
+    row per feature, so no task holds all levels of a feature.
     """
     stacked = df.where(F.col(target).isNotNull()).select(
         F.col(target).cast("int").alias("__y"),
@@ -331,13 +332,9 @@ def woe_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
         F.count_if(F.col("__y") == 0).alias("non_events"),
         F.count_if(~F.col("__y").isin(0, 1)).alias("__other"),
     )
-    per_feature = Window.partitionBy("feature")
-    with_totals = counts.select(
-        "*",
-        F.sum("events").over(per_feature).alias("__ev"),
-        F.sum("non_events").over(per_feature).alias("__nev"),
-        F.sum("__other").over(per_feature).alias("__oth"),
-    ).where((F.col("__ev") > 0) & (F.col("__nev") > 0) & (F.col("__oth") == 0))
+    totals = counts.groupBy("feature").agg(
+        F.sum("events").alias("__ev"), F.sum("non_events").alias("__nev"), F.sum("__other").alias("__oth"))
+    with_totals = counts.join(totals, "feature").where((F.col("__ev") > 0) & (F.col("__nev") > 0) & (F.col("__oth") == 0))
 
     def share(n, total):
         return F.least(F.greatest(F.try_divide(F.col(n).cast("double"), F.col(total)), F.lit(CLIP_LOW)), F.lit(CLIP_HIGH))
@@ -349,7 +346,8 @@ def woe_table(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
         share("events", "__ev").alias("p1"),
         share("non_events", "__nev").alias("p0"),
     ).withColumn("woe", F.log(F.col("p1") / F.col("p0")))
-    return shares.withColumn("iv", F.sum((F.col("p1") - F.col("p0")) * F.col("woe")).over(per_feature))
+    iv = shares.groupBy("feature").agg(F.sum((F.col("p1") - F.col("p0")) * F.col("woe")).alias("iv"))
+    return shares.join(iv, "feature")
 
 
 class WoEModel(_StateModel):
