@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import clip
-from riskframe.functions.ranking import top_per_group
 from riskframe.functions.stats import exact_quantile_values, pearson
 
 OTHER = "Other"
@@ -94,8 +93,12 @@ class TopNBinner(_ColumnsEstimator):
             F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("m")
         ).select("m.*")
         counts = stacked.where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+        rank = F.row_number().over(Window.partitionBy("c").orderBy(F.desc("n"), F.asc("v")))
         limits = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(int(top_n[c])))])
-        kept = top_per_group(counts, "c", [F.desc("n"), F.asc("v")], limits[F.col("c")], name="r", spread_by="v")
+        # The literal bound (largest N) lets Spark cut each partition to its top rows before
+        # the shuffle by column; the per-column N applies after.
+        widest = max([int(top_n[c]) for c in cols], default=0)
+        kept = counts.select("c", "v", rank.alias("r")).where((F.col("r") <= widest) & (F.col("r") <= limits[F.col("c")]))
         levels = {c: [] for c in cols}
         for row in kept.orderBy("c", "r").collect():
             levels[row.c].append(row.v)

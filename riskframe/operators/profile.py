@@ -13,11 +13,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.ranking import top_per_group
 from riskframe.functions.stats import approx_quantiles, exact_quantile_values, skewness_g1
 from riskframe.session import ship_package
 
@@ -262,9 +261,13 @@ def top_categories(df: DataFrame, columns: Sequence[str] = CATEGORICAL, top: int
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns])).alias("m")
     ).select("m.*")
     counts = stacked.where(F.col("level").isNotNull()).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("count"))
-    ranked = top_per_group(counts, "column_name", [F.desc("count"), F.asc("level")], top, spread_by="level")
-    return ranked.select("column_name", F.col("rank").cast("int").alias("rank"), "level",
-                         F.col("count").cast("bigint").alias("count"))
+    # row_number with a literal bound lets Spark keep each partition's top rows before the
+    # shuffle by column (a partial window group limit), so no task sorts all levels of a column.
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("level")))
+    return (
+        counts.select("column_name", rank.cast("int").alias("rank"), "level", F.col("count").cast("bigint").alias("count"))
+        .where(F.col("rank") <= top)
+    )
 
 
 def box_stats(df: DataFrame, columns: Sequence[str] = NUMERIC, k: float = 1.5) -> DataFrame:

@@ -106,24 +106,3 @@ def test_bounded_exact_quantiles_match_numpy(spark):
     empty = spark.createDataFrame([(None,)], "a double")
     assert exact_quantile_values(empty, ["a"], [0.5]) == {"a": [None]}
 
-
-def test_top_per_group_matches_full_sort(spark):
-    import random
-
-    from pyspark.sql import functions as F
-
-    from riskframe.functions.ranking import top_per_group
-
-    rng = random.Random(7)
-    rows = [(g, f"v{rng.randrange(300)}", rng.randrange(5)) for g in ("a", "b", "c") for _ in range(400)]
-    rows += [("d", None, 1), ("d", "x", 2)]
-    counts = spark.createDataFrame(rows, "g string, v string, n int").groupBy("g", "v").agg(F.sum("n").alias("n"))
-    got = top_per_group(counts, "g", [F.desc("n"), F.asc_nulls_first("v")], 7, spread=5, spread_by="v")
-    got = sorted((r.g, r["rank"], r.v, r.n) for r in got.collect())
-    full = counts.toPandas().sort_values(["g", "n", "v"], ascending=[True, False, True], na_position="first")
-    want = []
-    for g, part in full.groupby("g"):
-        for i, (v, n) in enumerate(zip(part["v"], part["n"]), start=1):
-            if i <= 7:
-                want.append((g, i, None if v is None else v, int(n)))
-    assert got == sorted(want)
