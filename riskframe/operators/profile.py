@@ -56,9 +56,13 @@ def column_overview(df: DataFrame) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str] = NUMERIC, approx: bool = False,
-                    accuracy: int = 10_000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column (exact or approximate quartiles)."""
-    exact = None if approx else exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
+                    accuracy: int = 10_000, quartiles: dict | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column (exact or approximate quartiles).
+
+    ``quartiles`` ({column: [q25, q50, q75]}, as from ``exact_quantile_values``) skips the
+    quantile passes when a caller already has them.
+    """
+    exact = None if approx else quartiles or exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -102,18 +106,26 @@ def skewness(df: DataFrame, columns: Sequence[str] = NUMERIC) -> DataFrame:
     return _long(agg, out)
 
 
-def _ranges(df: DataFrame, columns: Sequence[str]) -> dict:
-    row = df.agg(*[x for i, c in enumerate(columns) for x in (F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"))]).first()
-    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
+def column_stats(df: DataFrame, columns: Sequence[str] = NUMERIC) -> dict:
+    """{column: (non-null count, sample std, min, max)} in one pass; the fitting pass of
+    histograms and densities, shared when a report draws both."""
+    row = df.agg(
+        *[x for i, c in enumerate(columns) for x in (
+            F.count(c).alias(f"n{i}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"),
+            F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"))]
+    ).first()
+    return {c: (row[f"n{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
 
 
-def histogram(df: DataFrame, columns: Sequence[str] = NUMERIC, bins: int = 30) -> DataFrame:
+def histogram(df: DataFrame, columns: Sequence[str] = NUMERIC, bins: int = 30, stats: dict | None = None) -> DataFrame:
     """Equal-width bin counts over [min, max] per column (last bin closed), empty bins included.
 
-    After one pass for the ranges, all bins of all columns are counted in a single
-    aggregation (``bins x columns`` conditional counts), so there is no shuffle or join.
+    After one pass for the ranges (or ``stats`` from ``column_stats``), all bins of all
+    columns are counted in a single aggregation (``bins x columns`` conditional counts), so
+    there is no shuffle or join.
     """
-    ranges = _ranges(df, columns)
+    stats = stats or column_stats(df, columns)
+    ranges = {c: (stats[c][2], stats[c][3]) for c in columns}
     aggs, meta = [], []
     for i, c in enumerate(columns):
         lo, hi = ranges[c]
@@ -173,15 +185,12 @@ def _kde_partials(grids: dict[int, tuple[np.ndarray, float]], cutoff: float = 40
     return kernel_sums
 
 
-def _density(df: DataFrame, columns: Sequence[str], points: int, binned: bool, bins_per_bandwidth: int) -> DataFrame:
-    stats = df.agg(
-        *[x for i, c in enumerate(columns) for x in (
-            F.count(c).alias(f"n{i}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}"),
-            F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"))]
-    ).first()
+def _density(df: DataFrame, columns: Sequence[str], points: int, binned: bool, bins_per_bandwidth: int,
+             stats: dict | None = None) -> DataFrame:
+    stats = stats or column_stats(df, columns)
     grids, meta, parts = {}, [], []
     for i, c in enumerate(columns):
-        n, s, lo, hi = stats[f"n{i}"], stats[f"s{i}"], stats[f"lo{i}"], stats[f"hi{i}"]
+        n, s, lo, hi = stats[c]
         if n is None or n < 2 or s is None or not s > 0:
             continue
         lo, hi = float(lo), float(hi)
@@ -236,13 +245,13 @@ def _density(df: DataFrame, columns: Sequence[str], points: int, binned: bool, b
     )
 
 
-def density(df: DataFrame, columns: Sequence[str] = NUMERIC, points: int = 1000) -> DataFrame:
+def density(df: DataFrame, columns: Sequence[str] = NUMERIC, points: int = 1000, stats: dict | None = None) -> DataFrame:
     """Exact Gaussian KDE (bandwidth s * n^-1/5) on a grid spanning the range padded by half each side.
 
     Values are first collapsed to (distinct value, count); each partition then adds its
     kernels at every grid point, and one small aggregation sums the partitions.
     """
-    return _density(df, columns, points, binned=False, bins_per_bandwidth=0)
+    return _density(df, columns, points, binned=False, bins_per_bandwidth=0, stats=stats)
 
 
 def density_binned(df: DataFrame, columns: Sequence[str] = NUMERIC, points: int = 1000,
@@ -270,9 +279,12 @@ def top_categories(df: DataFrame, columns: Sequence[str] = CATEGORICAL, top: int
     )
 
 
-def box_stats(df: DataFrame, columns: Sequence[str] = NUMERIC, k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers (most extreme values inside the fences) and points beyond, per column."""
-    q = exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
+def box_stats(df: DataFrame, columns: Sequence[str] = NUMERIC, k: float = 1.5, quartiles: dict | None = None) -> DataFrame:
+    """Quartiles, whiskers (most extreme values inside the fences) and points beyond, per column.
+
+    ``quartiles`` as for ``numeric_summary``.
+    """
+    q = quartiles or exact_quantile_values(df, columns, [0.25, 0.5, 0.75])
     aggs, structs = [], []
     for i, c in enumerate(columns):
         quart = q[c]

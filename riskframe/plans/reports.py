@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import ValidationError
+from riskframe.functions.stats import exact_quantile_values
 from riskframe.operators import profile, quality
 from riskframe.sources.ledger import REQUIRED_COLUMNS
 
@@ -73,17 +74,20 @@ def eda_profile(typed: DataFrame) -> DataFrame:
             "section", "column_name", "item", "m.metric", "m.value")
 
     overview = profile.column_overview(typed)
+    # Fitted once and shared: quartiles (summary, box plot) and count/std/range (histogram, density).
+    quartiles = exact_quantile_values(typed, profile.NUMERIC, [0.25, 0.5, 0.75])
+    stats = profile.column_stats(typed, profile.NUMERIC)
     sections = [
         long(overview, "column_overview", F.col("column_name"), F.concat_ws(":", "data_type", "role"),
              ["position", "non_null_count"]),
-        long(profile.numeric_summary(typed), "numeric_summary", F.col("column_name"), F.lit(None),
+        long(profile.numeric_summary(typed, quartiles=quartiles), "numeric_summary", F.col("column_name"), F.lit(None),
              ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         long(profile.skewness(typed), "skewness", F.col("column_name"), F.lit(None), ["n", "g1", "g1_corrected"]),
-        long(profile.histogram(typed), "histogram", F.col("column_name"), F.col("bin"), ["bin_lower", "bin_upper", "count"]),
-        long(profile.density(typed), "density", F.col("column_name"), F.col("point"), ["x", "density"]),
+        long(profile.histogram(typed, stats=stats), "histogram", F.col("column_name"), F.col("bin"), ["bin_lower", "bin_upper", "count"]),
+        long(profile.density(typed, stats=stats), "density", F.col("column_name"), F.col("point"), ["x", "density"]),
         long(profile.top_categories(typed), "top_categories", F.col("column_name"), F.col("level"), ["rank", "count"]),
         long(quality.correlation_matrix(typed), "correlation", F.col("col_a"), F.col("col_b"), ["r"]),
-        long(profile.box_stats(typed), "box_stats", F.col("column_name"), F.lit(None),
+        long(profile.box_stats(typed, quartiles=quartiles), "box_stats", F.col("column_name"), F.lit(None),
              ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_beyond"]),
     ]
     out = sections[0]

@@ -122,3 +122,28 @@ def test_eda_profile_has_every_section(spark, sf001):
     sections = {r.section for r in report_jobs.eda_profile(spark, sf001).select("section").distinct().collect()}
     assert sections == {"column_overview", "numeric_summary", "skewness", "histogram", "density", "top_categories",
                         "correlation", "box_stats"}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_eda_profile_sections_equal_standalone_profiles(spark, data_root, data):
+    from riskframe.operators import profile
+
+    df = ledger(spark, os.path.join(data_root, data))
+    eda = report_jobs.eda_profile(spark, os.path.join(data_root, data))
+    standalone = {
+        "numeric_summary": (profile.numeric_summary(df), None, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        "histogram": (profile.histogram(df), "bin", ["bin_lower", "bin_upper", "count"]),
+        "density": (profile.density(df), "point", ["x", "density"]),
+        "box_stats": (profile.box_stats(df), None, ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_beyond"]),
+    }
+    for section, (frame, item, metrics) in standalone.items():
+        got = {(r.column_name, r.item, r.metric): r.value
+               for r in eda.where(F.col("section") == section).collect()}
+        want = {}
+        for r in frame.collect():
+            for m in metrics:
+                v = r[m]
+                want[(r.column_name, None if item is None else str(r[item]), m)] = None if v is None else float(v)
+        assert got.keys() == want.keys(), section
+        for k, v in want.items():
+            assert (got[k] is None and v is None) or got[k] == pytest.approx(v, rel=1e-12, abs=1e-12), (section, k)
