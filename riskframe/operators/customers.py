@@ -49,7 +49,8 @@ def reference_time(ledger: DataFrame, time_col: str = "transaction_start_time")
     Any row that uses it fails when the ledger has no valid time at all.
     """
     ref = ledger.select(F.max(time_col)).scalar()
-    return F.when(ref.isNull(), F.raise_error(F.lit("ledger has no valid transaction time"))).otherwise(ref)
+    # One reference to the subquery: each mention would be planned (and scanned) again.
+    return F.coalesce(ref, F.raise_error(F.lit("ledger has no valid transaction time")).cast("timestamp"))
 
 
 def time_literal(value: dt.datetime | int) -> Column:

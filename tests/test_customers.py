@@ -1,4 +1,7 @@
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from riskframe.jobs import customers as jobs
 from riskframe.jobs.reference_sql import reference_sql
@@ -48,3 +51,15 @@ def test_rfm_matches_sql(spark, sf001):
 
 def test_rfm_on_odd_rows(spark, odd):
     rows_equal(jobs.rfm(spark, odd), odd, reference_sql("rfm"))
+
+
+def test_reference_time_is_one_scan_and_fails_without_any_time(spark):
+    import pytest
+
+    ledger = spark.createDataFrame([("t1", "a", None, 5.0), ("t2", "b", None, 7.0)],
+                                   "transaction_id string, account_id string, transaction_start_time timestamp, amount double")
+    with pytest.raises(Exception, match="no valid transaction time"):
+        customers.rfm(ledger).collect()
+    timed = ledger.withColumn("transaction_start_time", F.lit(dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)))
+    plan = customers.rfm(timed)._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"Subquery subquery#(\d+)", plan))) == 1
