@@ -31,16 +31,18 @@ def rfm_space(rfm: DataFrame, key: str = "account_id", columns: Sequence[str] =
     """Key plus recency, frequency and monetary total: nulls as 0, standardised by mean and population std.
 
     The statistics are a scalar subquery over the customer table, so this stays one lazy plan.
+    It is bound to a column once: every mention of a subquery in an expression is planned
+    and run again, while a column computed from it is not re-expanded by the optimizer.
     """
     filled = rfm.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
     stats = filled.agg(F.struct(*[F.struct(F.avg(c).alias("m"), F.stddev_pop(c).alias("s")).alias(c) for c in columns]))
-    every = stats.scalar()
+    bound = filled.select("*", stats.scalar().alias("__stats"))
     out = [F.col(key)]
     for c, name in zip(columns, SCALED):
-        st = every[c]
+        st = F.col("__stats")[c]
         z = F.when(st["s"] > 0, (F.col(c) - st["m"]) / st["s"]).otherwise(F.lit(0.0))
         out.append(z.alias(name))
-    return filled.select(*out)
+    return bound.select(*out)
 
 
 def standin_clusters(rfm: DataFrame, key: str = "account_id") -> DataFrame:

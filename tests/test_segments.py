@@ -81,3 +81,18 @@ def test_silhouette_sampled_close(spark, sf001):
     assert abs(exact - small) <= 0.02
     again = cluster_metrics.silhouette_sampled(jobs._standin_points(spark, sf001), anchors=600).first().silhouette
     assert small == again
+
+
+def test_scaling_statistics_are_one_subquery(spark):
+    import datetime as dt
+    import re
+
+    ledger = spark.createDataFrame(
+        [("t1", "a", dt.datetime(2024, 1, 1), 5.0), ("t2", "a", dt.datetime(2024, 1, 3), 7.0),
+         ("t3", "b", dt.datetime(2024, 1, 2), -2.0)],
+        "transaction_id string, account_id string, transaction_start_time timestamp, amount double")
+    rfm = customers.rfm(ledger, reference=customers.time_literal(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)))
+    space = segments.rfm_space(rfm)
+    assert space.count() == 2
+    plan = space._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"Subquery subquery#(\d+)", plan))) == 1
