@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.jobs.tables import table
 from riskframe.llm import byte_level, prefix_bpe, token_store
+from riskframe.llm.quality_rules import judge_documents
+from riskframe.llm.url_filter import judge_urls
 from riskframe.session import output_dir
 
 
@@ -26,3 +28,16 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "token_store")
     token_store.write_store(table(spark, data_dir, "documents"), path, byte_level.tokenizer_text(), end_id=2)
     return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether it meets the rules of its language and source."""
+    return judge_documents(table(spark, data_dir, "documents"), output_dir(spark, "quality_rules"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES, output_dir(spark, "url_filter"))
