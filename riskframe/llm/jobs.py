@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.jobs.tables import table
 from riskframe.llm import byte_level, prefix_bpe, token_store
+from riskframe.llm.decontamination import find_contaminated
 from riskframe.llm.quality_rules import judge_documents
 from riskframe.llm.url_filter import judge_urls
 from riskframe.session import output_dir
@@ -41,3 +42,9 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES, output_dir(spark, "url_filter"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item it has."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return find_contaminated(docs, items, output_dir(spark, "benchmark_leaks"))

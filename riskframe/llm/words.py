@@ -55,3 +55,10 @@ def words_in_repeats(windows: Column, size: int) -> Column:
             bind(F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))), covered)
         ),
     )
+
+
+def plain_words(text: Column) -> Column:
+    """The runs of letters and digits in lower case, so that case, marks and layout do not matter."""
+    apart = r"[^\p{L}\p{M}\p{N}]+"
+    trimmed = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"^{apart}|{apart}$", "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, apart))
