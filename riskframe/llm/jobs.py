@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.jobs.tables import table
 from riskframe.llm import byte_level, prefix_bpe, token_store
 from riskframe.llm.decontamination import find_contaminated
+from riskframe.llm.html_text import extract_text
 from riskframe.llm.quality_rules import judge_documents
 from riskframe.llm.url_filter import judge_urls
 from riskframe.session import output_dir
@@ -48,3 +49,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the share of the item it has."""
     docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
     return find_contaminated(docs, items, output_dir(spark, "benchmark_leaks"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(table(spark, data_dir, "pages"))
