@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.jobs.tables import table
-from riskframe.llm import byte_level, prefix_bpe, token_store
+from riskframe.llm import byte_level, prefix_bpe, token_store, toxicity
 from riskframe.llm.decontamination import find_contaminated
 from riskframe.llm.html_text import extract_text
 from riskframe.llm.quality_rules import judge_documents
@@ -54,3 +54,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(table(spark, data_dir, "pages"))
+
+
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+"""The quarter of the documents whose labels no model learns from."""
+TOXIC_SCORE = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train(docs, table(spark, data_dir, "labels"), ~F.expr(HELD_OUT))
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), model)
+    held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
