@@ -9,6 +9,7 @@ from riskframe.jobs.tables import table
 from riskframe.llm import byte_level, prefix_bpe, token_store, toxicity
 from riskframe.llm.decontamination import find_contaminated
 from riskframe.llm.html_text import extract_text
+from riskframe.llm.near_duplicates import document_classes
 from riskframe.llm.quality_rules import judge_documents
 from riskframe.llm.url_filter import judge_urls
 from riskframe.session import output_dir
@@ -68,3 +69,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_texts(docs.select("doc_id", "text"), model)
     held_out = F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to."""
+    return document_classes(table(spark, data_dir, "documents"), output_dir(spark, "near_duplicates"))
