@@ -10,7 +10,9 @@ from riskframe.llm import byte_level, prefix_bpe, token_store, toxicity
 from riskframe.llm.decontamination import find_contaminated
 from riskframe.llm.html_text import extract_text
 from riskframe.llm.near_duplicates import document_classes
+from riskframe.llm.quality_classifier import score_documents
 from riskframe.llm.quality_rules import judge_documents
+from riskframe.llm.secret_scan import scan_documents
 from riskframe.llm.url_filter import judge_urls
 from riskframe.session import output_dir
 
@@ -74,3 +76,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies each document belongs to."""
     return document_classes(table(spark, data_dir, "documents"), output_dir(spark, "near_duplicates"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a secret in the documents, with the forest's verdict."""
+    return scan_documents(table(spark, data_dir, "documents"), output_dir(spark, "secrets"), path_col="source")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, learnt from few labels."""
+    return score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), output_dir(spark, "quality_scores"))

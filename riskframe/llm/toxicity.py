@@ -140,7 +140,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, usable: Column | str | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
     """Fit on up to ``FIT_DOCS`` labelled documents of each class, weighted back to the share of their class.
 
     ``usable`` is a condition on ``labels`` for rows to learn from.  Without labels, all texts score alike.
