@@ -55,10 +55,10 @@ def top_n_binning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boolean indicator columns per categorical level seen at fit (first sorted level dropped, plus _nan)."""
+    """Boolean indicator columns per categorical level seen at fit, plus _nan."""
     df = ledger(spark, data_dir)
     cols = ["product_category", "channel_id", "pricing_strategy", "country_code", "provider_id"]
-    model = features.OneHot(cols, drop_first=True).fit(df)
+    model = features.OneHot(cols, drop_first=False).fit(df)
     return model.transform(df.select(*ROW_KEY, *cols))
 
 

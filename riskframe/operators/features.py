@@ -114,27 +114,38 @@ class OneHotModel(_StateModel):
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self.fitted
         cols = []
+        taken = {name.lower() for name in df.columns if name not in state}
+
+        def free(name: str) -> str:
+            """The name, numbered if it differs from an earlier one in case only."""
+            number, unique = 1, name
+            while unique.lower() in taken:
+                number += 1
+                unique = f"{name}_{number}"
+            taken.add(unique.lower())
+            return unique
+
         for name in df.columns:
             if name not in state:
                 cols.append(F.col(name))
                 continue
             x = F.col(name)
             for level in state[name]:
-                cols.append(F.coalesce(x == F.lit(level), F.lit(False)).alias(f"{name}_{level}"))
-            cols.append(x.isNull().alias(f"{name}_nan"))
+                cols.append(F.coalesce(x == F.lit(level), F.lit(False)).alias(free(f"{name}_{level}")))
+            cols.append(x.isNull().alias(free(f"{name}_nan")))
         return df.select(*cols)
 
 
 class OneHot(_ColumnsEstimator):
     """Learns sorted non-null levels per column, dropping the first when ``drop_first``.
 
-    Fails rather than silently truncating when a column has more than ``max_levels`` levels.
+    With ``max_levels`` above 0 it fails when a column has more levels; by default all are encoded.
     """
 
     dropFirst = Param(Params._dummy(), "dropFirst", "drop the first sorted level", TypeConverters.toBoolean)
     maxLevels = Param(Params._dummy(), "maxLevels", "refuse columns with more levels", TypeConverters.toInt)
 
-    def __init__(self, inputCols: Sequence[str], drop_first: bool = True, max_levels: int = 1000):
+    def __init__(self, inputCols: Sequence[str], drop_first: bool = True, max_levels: int = 0):
         super().__init__(inputCols)
         self._set(dropFirst=drop_first, maxLevels=max_levels)
 
@@ -145,7 +156,7 @@ class OneHot(_ColumnsEstimator):
             F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])).alias("m")
         ).select("m.*").where(F.col("v").isNotNull()).distinct()
         sizes = {r.c: r.n for r in stacked.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-        too_many = {c: n for c, n in sizes.items() if n > cap}
+        too_many = {c: n for c, n in sizes.items() if 0 < cap < n}
         if too_many:
             raise ValueError(f"too many levels for one-hot encoding: {too_many}")
         levels = {c: [] for c in cols}

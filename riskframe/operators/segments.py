@@ -73,26 +73,6 @@ def _assign(centers: np.ndarray) -> Column:
     return best
 
 
-def _candidate_pool(points: DataFrame, key: str, seed: int, size: int) -> np.ndarray:
-    """Distinct points ranked by a seeded hash of the key; a distributed top-k, order independent."""
-    rank = F.xxhash64(F.lit(seed), F.col(key))
-    rows = points.select(*SCALED, rank.alias("__h"), F.col(key).alias("__k")).orderBy("__h", "__k").limit(size).collect()
-    pool = np.array([[r[c] for c in SCALED] for r in rows], dtype=float)
-    return np.unique(pool, axis=0) if len(pool) else pool.reshape(0, len(SCALED))
-
-
-def _kmeans_pp(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centers = [pool[rng.integers(len(pool))]]
-    while len(centers) < min(k, len(pool)):
-        d = np.min([((pool - c) ** 2).sum(axis=1) for c in centers], axis=0)
-        if d.sum() == 0:
-            break
-        centers.append(pool[rng.choice(len(pool), p=d / d.sum())])
-    while len(centers) < k:
-        centers.append(centers[-1])
-    return np.array(centers)
-
-
 _STEP_SCHEMA = "start int, cluster int, n long, s0 double, s1 double, s2 double, sse double, changed long"
 
 
@@ -134,8 +114,27 @@ def _lloyd_step(current: dict, previous: dict, k: int):
     return step
 
 
+def _starting_centres(pts: DataFrame, key: str, k: int, starts: int, seed: int) -> dict[int, np.ndarray]:
+    """Centres for every start, each drawn from all points with a chance that grows with the
+    squared distance to the centres before it.
+
+    The largest ``ln(u) / d2`` over a uniform hash ``u`` makes that draw, so one aggregation
+    per step serves all starts.  If no point is left apart from the centres, the first is repeated.
+    """
+    centres: dict[int, list] = {s: [] for s in range(starts)}
+    for step in range(k):
+        draws = []
+        for s, chosen in centres.items():
+            u = (F.pmod(F.xxhash64(F.lit(seed + s), F.lit(step), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+            apart = [sum((F.col(c) - v) ** 2 for c, v in zip(SCALED, centre)) for centre in chosen]
+            nearest = F.least(*apart) if len(apart) > 1 else apart[0] if apart else F.lit(1.0)
+            draws.append(F.max_by(F.array(*SCALED), F.when(nearest > 0, F.log(u) / nearest)))
+        for s, drawn in enumerate(pts.agg(*draws).first()):
+            centres[s].append(drawn or centres[s][0])
+    return {s: np.array(c) for s, c in centres.items()}
+
+
 def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int = 10, seed: int = 42,
-           max_iter: int = 300, pool_size: int = 4096,
            rows_per_task: int = 250_000) -> tuple[DataFrame, np.ndarray, float]:
     """Best-of-``starts`` k-means on the scaled RFM space.
 
@@ -155,18 +154,14 @@ def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int =
         n_points = pts.count()
         coords = pts.select(*SCALED).repartition(max(1, math.ceil(n_points / rows_per_task))).persist(
             StorageLevel.MEMORY_AND_DISK)
-        pool = _candidate_pool(pts, key, seed, pool_size)
-        if len(pool) == 0:
+        if n_points == 0:
             empty = pts.select(key, F.lit(None).cast("int").alias("cluster"))
             return empty, np.zeros((0, len(SCALED))), 0.0
-        current = {s: _kmeans_pp(pool, k, np.random.default_rng(seed + s)) for s in range(starts)}
+        current = _starting_centres(pts, key, k, starts, seed)
         previous: dict = {s: None for s in range(starts)}
         done: dict = {}
         sse: dict = {}
-        for _ in range(max_iter):
-            active = {s: c for s, c in current.items() if s not in done}
-            if not active:
-                break
+        while active := {s: c for s, c in current.items() if s not in done}:
             # At most (partitions x starts x k) partial rows come back; they are summed here.
             rows = coords.mapInPandas(_lloyd_step(active, {s: previous[s] for s in active}, k), _STEP_SCHEMA).collect()
             by_start: dict = {}
@@ -186,7 +181,7 @@ def kmeans(points: DataFrame, key: str = "account_id", k: int = 3, starts: int =
                         means[j] = v[1:4] / v[0]
                 previous[s], current[s] = current[s], means
         best = min(range(starts), key=lambda s: (sse[s], s))
-        centers = previous[best] if best in done else current[best]
+        centers = current[best]
         assign = _assign(centers)
         sizes = pts.groupBy(assign.alias("c")).count().collect()
         non_empty = {r.c for r in sizes if r["count"] > 0}

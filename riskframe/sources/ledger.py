@@ -111,6 +111,8 @@ def coerce_ledger(raw: DataFrame) -> DataFrame:
             c = _numeric(c, f.dataType)
         elif isinstance(f.dataType, T.StringType):
             c = c.cast("string")
+        elif isinstance(f.dataType, T.TimestampType):
+            c = c.try_cast("timestamp")
         cols.append(c.alias(f.name))
     known = {f.name for f in RAW_LEDGER_SCHEMA.fields}
     cols += [F.col(c) for c in raw.columns if c not in known]
@@ -120,13 +122,11 @@ def coerce_ledger(raw: DataFrame) -> DataFrame:
 def read_raw_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the delivered ledger under the declared schema.
 
-    Parquet keeps its stored types (checked against the schema by name); CSV is read with a
-    header and every column as text, then typed by ``coerce_ledger``.
+    Parquet keeps its stored types (checked against the schema by name); CSV columns are
+    named by the file's header and read as text, then typed by ``coerce_ledger``.
     """
     if fmt == "csv":
-        return spark.read.option("header", True).schema(
-            T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_LEDGER_SCHEMA.fields])
-        ).csv(path)
+        return spark.read.option("header", True).csv(path)
     stored = spark.read.parquet(path)
     declared = [f for f in RAW_LEDGER_SCHEMA.fields if f.name in stored.columns]
     extra = [f for f in stored.schema.fields if f.name not in {d.name for d in declared}]
