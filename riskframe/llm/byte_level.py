@@ -64,7 +64,7 @@ class TextEncoder:
     tokenizer's own model merges.
     """
 
-    def __init__(self, definition: str, merge: Callable[[str], list[int]] | None = None):
+    def __init__(self, definition: str, merge: Callable[[str], list[int]] | None = None, cached: int = CACHED_CHUNKS):
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -77,7 +77,7 @@ class TextEncoder:
         shown = dict(enumerate(byte_alphabet()))
         self._merge = merge
         self._pieces = _Cache(lambda piece: merge(piece.encode().decode("latin-1").translate(shown)), CACHED_PIECES)
-        self._chunks = _Cache(lambda chunk: self._ids(" " + chunk), CACHED_CHUNKS)
+        self._chunks = _Cache(lambda chunk: self._ids(" " + chunk), cached)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null counts as empty."""

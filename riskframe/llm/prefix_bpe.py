@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame
 from riskframe.llm.byte_level import TextEncoder, byte_alphabet
 from riskframe.session import ship_package
 
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 200_000
 """Most pair tests whose outcome a worker keeps."""
+KNOWN_CHUNKS = 500_000
+"""Most chunks of text a worker keeps encoded."""
+ROWS_OUT = 1000
+"""Documents whose ids and decoded texts a worker holds at a time."""
 
 
 class PrefixBpe:
@@ -126,7 +130,7 @@ def coders(definition: str) -> tuple[TextEncoder, TextDecoder]:
     """This worker's encoder and decoder, built once per tokenizer."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _coders:
-        _coders[key] = TextEncoder(definition, PrefixBpe(definition).encode), TextDecoder(definition)
+        _coders[key] = TextEncoder(definition, PrefixBpe(definition).encode, KNOWN_CHUNKS), TextDecoder(definition)
     return _coders[key]
 
 
@@ -142,7 +146,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, decoder = coders(shared.value)
-        for batch in batches:
+        for batch in (whole[at : at + ROWS_OUT] for whole in batches for at in range(0, len(whole), ROWS_OUT)):
             ids = [encoder.encode(text) for text in batch["text"]]
             yield pd.DataFrame({
                 "id": batch["id"],
