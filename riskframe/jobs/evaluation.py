@@ -31,19 +31,21 @@ def latest_promoted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.latest_promoted(table(spark, data_dir, "model_runs"))
 
 
-def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a Production registration of the leaderboard winner to the run log and return it."""
+def promote_best_model(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
+    """Append a Production registration of the leaderboard winner to the run log and return it.
+
+    ``run_log`` is the log's folder, read and appended to.  Without it a new log is started from
+    the delivered ``model_runs``, which stay as they are.
+    """
+    log = spark.read.parquet(run_log) if run_log else table(spark, data_dir, "model_runs")
     board = evaluation.leaderboard(table(spark, data_dir, "holdout_scores"))
     winner = board.where("is_best").select("run_id", "model_name", "roc_auc")
-    log = table(spark, data_dir, "model_runs")
-    record = runs.promotion_record(log, winner)
     out = output_dir(spark, "promotion")
-    record.write.parquet(out + "/record")
-    promoted = spark.read.parquet(out + "/record")
-    # The run log is append-only: copy the delivered log, then append the new registration.
-    log.write.parquet(out + "/run_log")
-    promoted.select(
-        "run_id", "model_name", "version", "stage", F.lit(None).cast("string").alias("params"),
-        F.col("roc_auc").alias("cv_roc_auc"), F.current_timestamp().alias("logged_at"), "artifact_path",
-    ).write.mode("append").parquet(out + "/run_log")
-    return promoted
+    if not run_log:
+        run_log = f"{out}/run_log"
+        log.write.parquet(run_log)
+    own = log.groupBy("run_id").agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("params", "cv_roc_auc")))
+    runs.promotion_record(log, winner).join(own, "run_id", "left").write.parquet(f"{out}/record")
+    promoted = spark.read.parquet(f"{out}/record")
+    promoted.withColumn("logged_at", F.current_timestamp()).select(*runs.RUN_LOG_COLUMNS).write.mode("append").parquet(run_log)
+    return promoted.select("model_name", "run_id", "version", "stage", "artifact_path", "roc_auc")

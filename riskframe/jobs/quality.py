@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.jobs.tables import ledger, raw_ledger, table
 from riskframe.operators import quality
 
+DELIVERY = ("transaction_id", "received_at")
+"""Ledger rows that agree in these are copies of one delivery, equal in every column."""
+
 
 def structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and missing required columns of the ledger as delivered."""
@@ -25,7 +28,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows over all columns and over the transaction key."""
-    return quality.duplicate_rows(ledger(spark, data_dir))
+    return quality.duplicate_rows(ledger(spark, data_dir), {"all": DELIVERY, "transaction_id": ["transaction_id"]})
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-line health summary of the ledger."""
-    return quality.quality_summary(ledger(spark, data_dir))
+    return quality.quality_summary(ledger(spark, data_dir), row_key=DELIVERY)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,24 +225,29 @@ def collinear_pairs(df: DataFrame, columns: Sequence[str] = ("amount", "value",
     return m.where((index[F.col("col_a")] < index[F.col("col_b")]) & (F.abs("r") > F.lit(threshold)))
 
 
-def quality_summary(df: DataFrame, customer_col: str = "account_id", time_col: str = "transaction_start_time") -> DataFrame:
+def quality_summary(df: DataFrame, customer_col: str = "account_id", time_col: str = "transaction_start_time",
+                    row_key: Sequence[str] | None = None) -> DataFrame:
     """Shape, completeness, surplus duplicate rows, distinct customers and event-date range in one row.
 
-    The table is grouped once by all columns; every figure is then derived from the groups,
-    so the ledger is scanned and shuffled a single time.
+    Rows that agree in ``row_key`` (default: all columns) are copies.  The table is grouped once
+    by it; every figure is then derived from the groups, so only the key and a few partial
+    results are shuffled.
     """
     from riskframe.functions.time import utc_date
 
     cols = df.columns
     nulls_in_row = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    groups = df.groupBy(*(row_key or cols)).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(nulls_in_row).alias("__nulls"), F.first(customer_col).alias("__customer"),
+        F.min(time_col).alias("__from"), F.max(time_col).alias("__to"),
+    )
     summary = groups.agg(
         F.sum("__n").alias("row_count"),
         F.count(F.lit(1)).alias("__distinct"),
-        F.sum(F.col("__n") * nulls_in_row).alias("__null_cells"),
-        F.count_distinct(customer_col).alias("distinct_customers"),
-        F.min(time_col).alias("__first"),
-        F.max(time_col).alias("__last"),
+        F.sum("__nulls").alias("__null_cells"),
+        F.count_distinct("__customer").alias("distinct_customers"),
+        F.min("__from").alias("__first"),
+        F.max("__to").alias("__last"),
     )
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
 

@@ -20,6 +20,17 @@ def test_text_with_a_trailing_line_end_is_no_time_and_no_number(spark):
     assert got == {1: None, 2: "not_numeric"}
 
 
+def test_extra_keys_may_repeat(spark):
+    fields = '"amount": 1, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1'
+    bodies = [
+        f'{{"id": 1, "id": 2, "features": {{{fields}, "x": 1, "x": 2}}}}', f'{{"features": {{{fields}}}}} x', f'[{{"features": {{{fields}}}}}]',
+        f'{{"features": "{{}}"}}', "null", None, '{"features": [1]}',
+    ]
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = [r["reason"] for r in scoring.validate_requests(requests).orderBy("request_id").collect()]
+    assert got == [None, "malformed_json", "malformed_json", "missing_features", "malformed_json", "malformed_json", "missing_features"]
+
+
 def test_levels_that_differ_in_case_get_columns_of_their_own(spark, tmp_path):
     df = spark.createDataFrame([("AIR",), ("air",), ("bus",), (None,)], "c string")
     out = features.OneHot(["c"], drop_first=False).fit(df).transform(df)

@@ -24,6 +24,15 @@ def test_matches_sql(spark, sf001, odd, module, name):
         rows_equal(getattr(module, name)(spark, folder), folder, reference_sql(name), digits=6)
 
 
+def test_promotions_pile_up_in_one_log(spark, sf001, tmp_path):
+    log = str(tmp_path / "log")
+    eval_jobs.table(spark, sf001, "model_runs").write.parquet(log)
+    first, second = (eval_jobs.promote_best_model(spark, sf001, log).first() for _ in range(2))
+    assert second["version"] == first["version"] + 1
+    rows = spark.read.parquet(log).where(f"run_id = {first['run_id']}").select("params", "cv_roc_auc").distinct()
+    assert rows.count() == 1 and rows.first()["params"] is not None
+
+
 def test_auc_known_answer(spark):
     df = spark.createDataFrame(
         [(1, "logistic_regression", "a", 1, 0.9), (1, "logistic_regression", "b", 1, 0.5),
