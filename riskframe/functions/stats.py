@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,15 +23,6 @@ def pearson(a: str, b: str) -> Column:
     return F.when(denominator > 0, F.covar_samp(x, y) / denominator)
 
 
-def exact_quantiles(c: str, probs: list[float]) -> Column:
-    """Exact quantiles with linear interpolation between order statistics (array, null when empty).
-
-    ``percentile`` keeps a value -> count map per group, so memory grows with distinct values,
-    not rows; ``approx_quantiles`` is the bounded-memory alternative.
-    """
-    return F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
-
-
 def approx_quantiles(c: str, probs: list[float], accuracy: int = 10_000) -> Column:
     """Greenwald-Khanna quantiles: each is an actual value whose rank is within n/accuracy of p*n."""
     return F.percentile_approx(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs]), accuracy)
@@ -42,124 +33,61 @@ def skewness_g1(c: str) -> Column:
     return F.skewness(F.col(c).cast("double"))
 
 
-def _interpolate(values_at, n: int, p: float) -> float:
-    pos = p * (n - 1)
-    lo = math.floor(pos)
-    hi = math.ceil(pos)
-    a, b = values_at(lo), values_at(hi)
-    return a + (b - a) * (pos - lo)
+def _cell(x: Column, least: float, greatest: float, cells: int) -> Column:
+    """Which of ``cells`` equal parts of a range a value lies in; both ends and what lies outside have cells of their own."""
+    part = F.try_divide(x / 2 - F.lit(least / 2), F.lit(greatest / 2 - least / 2))  # halves: the width of any range is finite
+    inner = F.when(part.isNull() | F.isnan(part), 0).otherwise(F.least(F.floor(part * cells), F.lit(cells - 1)))
+    return (
+        F.when(x < least, -2).when(x == least, -1).when(x > greatest, cells + 1).when(x == greatest, cells).otherwise(inner).cast("int")
+    )
+
 
+def exact_quantile_values(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10_000, cells: int = 4096, between: bool = True
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of each column; None without values.
 
-def exact_quantile_values(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                          small_n: int = 5_000_000, accuracy: int = 10_000,
-                          max_bracket: int = 200_000) -> dict[str, list[float | None]]:
-    """Exact quantiles (linear interpolation between order statistics) with bounded memory.
+    They are interpolated between order statistics, or, without ``between``, the smallest value
+    that at least the given share of the values does not exceed.
 
-    A first pass counts the non-null values and brackets each target rank with
-    Greenwald-Khanna quantiles.  Columns with at most ``small_n`` values then use Spark's
-    exact ``percentile`` (its value->count map holds at most ``small_n`` entries).  Larger
-    columns count the values below each bracket and, once a bracket holds at most
-    ``max_bracket`` values, fetch that slice as (value, count) pairs; otherwise the bracket
-    is narrowed by another Greenwald-Khanna pass inside it.  Nothing ever holds a whole
-    column.
+    Approximate quantiles give a narrow range around every wanted rank.  Values are then counted
+    by cells of that range, and the cell that holds the rank is the next range, until it holds one
+    value only.  This takes two or three passes; each shuffles at most ``cells`` counts per range
+    and partition, whatever the number of rows, and a handful of rows reach the driver.
     """
-    cols = list(columns)
-    probs = [float(p) for p in probs]
     margin = 2.0 / accuracy
-    first = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.count(c).alias(f"n{i}"),
-        approx_quantiles(c, [min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)], accuracy).alias(f"b{i}"),
-    )]).first()
-    sizes = {c: first[f"n{i}"] for i, c in enumerate(cols)}
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols if sizes[c] == 0}
-    small = [c for c in cols if 0 < sizes[c] <= small_n]
-    if small:
-        row = df.agg(*[exact_quantiles(c, probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            out[c] = [float(v) for v in row[f"q{i}"]]
-    large = [c for c in cols if sizes[c] > small_n]
-    # Targets: (column, order-statistic rank); brackets [lo, hi] of values, None = unbounded.
-    targets = {}
-    for c in large:
-        b = first[f"b{cols.index(c)}"]
-        for j, p in enumerate(probs):
-            pos = p * (sizes[c] - 1)
-            for r in {math.floor(pos), math.ceil(pos)}:
-                lo, hi = float(b[2 * j]), float(b[2 * j + 1])
-                targets[(c, r)] = [lo if p > 0 else None, hi if p < 1 else None]
-    found: dict = {}
-    passes, max_passes = 0, 12
-    while targets:
-        keys = list(targets)
-        aggs = []
-        for t, (c, r) in enumerate(keys):
-            lo, hi = targets[(c, r)]
-            x = F.col(c).cast("double")
-            below = x < F.lit(lo) if lo is not None else F.lit(False)
-            inside = x.isNotNull() & ~below & ((x <= F.lit(hi)) if hi is not None else F.lit(True))
-            aggs += [F.count_if(below).alias(f"below{t}"), F.count_if(inside).alias(f"in{t}"),
-                     F.approx_count_distinct(F.when(inside, x)).alias(f"d{t}")]
-        counts = df.agg(*aggs).first()
-        passes += 1
-        fetch, narrow = [], []
-        for t, key in enumerate(keys):
-            below, inside = counts[f"below{t}"], counts[f"in{t}"]
-            c, r = key
-            lo, hi = targets[key]
-            if not (below <= r < below + inside):
-                # A bracket that missed (never expected from the rank guarantee): widen it fully.
-                targets[key] = [None, None]
-                narrow.append((t, key, below, inside, False))
-            elif counts[f"d{t}"] <= max_bracket or passes >= max_passes:
-                # The slice comes back as (value, count) pairs, so ties cost nothing.
-                fetch.append((t, key, below))
+    around = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)]
+    first = df.agg(*(x for i, c in enumerate(columns) for x in (F.count(c).alias(f"n{i}"), approx_quantiles(c, around, accuracy).alias(f"b{i}")))).first()
+    sizes = {c: first[f"n{i}"] for i, c in enumerate(columns)}
+    place = lambda p, n: p * (n - 1) if between else max(math.ceil(round(p * n, 6)) - 1, 0)
+    places = {c: [place(p, n) for p in probs] for c, n in sizes.items() if n}
+    wanted: dict[tuple, set[int]] = {}
+    for i, c in enumerate(columns):
+        for k, at in enumerate(places.get(c, [])):
+            wanted.setdefault((c, *first[f"b{i}"][2 * k : 2 * k + 2]), set()).update((math.floor(at), math.ceil(at)))
+
+    found: dict[tuple[str, int], float] = {}
+    while wanted:
+        ranges, ranks = list(wanted), F.array(*(F.array(*(F.lit(r).cast("long") for r in sorted(w))) for w in wanted.values()))
+        wanted = {}
+        values = [
+            F.struct(F.lit(k).alias("range"), _cell(F.col(c).cast("double"), least, greatest, cells).alias("cell"), F.col(c).cast("double").alias("x"))
+            for k, (c, least, greatest) in enumerate(ranges)
+        ]
+        counts = df.select(F.inline(F.array(*values))).where("x is not null").groupBy("range", "cell").agg(
+            F.count("*").alias("n"), F.min("x").alias("least"), F.max("x").alias("greatest")
+        )
+        upto = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("range").orderBy("cell")))
+        inside = F.filter(ranks[F.col("range")], lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+        for row in upto.select("range", "least", "greatest", (F.col("least") == F.col("greatest")).alias("one"), inside.alias("ranks")).where(F.size("ranks") > 0).collect():
+            column = ranges[row["range"]][0]
+            if row["one"]:
+                found |= {(column, r): row["least"] for r in row["ranks"]}
             else:
-                narrow.append((t, key, below, inside, True))
-        if fetch:
-            parts = None
-            for t, (c, r), below in fetch:
-                lo, hi = targets[(c, r)]
-                x = F.col(c).cast("double")
-                cond = x.isNotNull()
-                if lo is not None:
-                    cond = cond & (x >= F.lit(lo))
-                if hi is not None:
-                    cond = cond & (x <= F.lit(hi))
-                part = df.where(cond).groupBy(x.alias("v")).count().select(F.lit(t).alias("t"), "v", "count")
-                parts = part if parts is None else parts.unionByName(part)
-            slices: dict = {}
-            for row in parts.collect():
-                slices.setdefault(row.t, []).append((row.v, row["count"]))
-            for t, (c, r), below in fetch:
-                seen = below
-                for v, cnt in sorted(slices.get(t, [])):
-                    seen += cnt
-                    if seen > r:
-                        found[(c, r)] = v
-                        break
-                del targets[(c, r)]
-        if narrow:
-            aggs = []
-            for t, key, below, inside, ok in narrow:
-                c, r = key
-                lo, hi = targets[key]
-                x = F.col(c).cast("double")
-                cond = x.isNotNull()
-                if lo is not None:
-                    cond = cond & (x >= F.lit(lo))
-                if hi is not None:
-                    cond = cond & (x <= F.lit(hi))
-                rel = (r - below) / max(inside - 1, 1) if ok else r / max(sizes[c] - 1, 1)
-                ps = [min(max(rel - margin, 0.0), 1.0), min(max(rel + margin, 0.0), 1.0)]
-                aggs.append(F.percentile_approx(F.when(cond, x), F.array(*[F.lit(q) for q in ps]), accuracy).alias(f"n{t}"))
-            row = df.agg(*aggs).first()
-            for t, key, below, inside, ok in narrow:
-                new_lo, new_hi = row[f"n{t}"]
-                lo, hi = targets[key]
-                targets[key] = [new_lo, new_hi]
-
-    for c in large:
-        n = sizes[c]
-        out[c] = [_interpolate(lambda r: found[(c, r)], n, p) for p in probs]
-    return out
+                wanted.setdefault((column, row["least"], row["greatest"]), set()).update(row["ranks"])
+
+    def value(c: str, at: float) -> float:
+        low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+        return low if low == high else low + (high - low) * (at - math.floor(at))
 
+    return {c: [value(c, at) for at in places[c]] if c in places else [None] * len(probs) for c in columns}

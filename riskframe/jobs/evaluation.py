@@ -21,6 +21,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(table(spark, data_dir, "holdout_scores"))
 
 
+def model_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed risk per model run and score band, with Gini and Kolmogorov-Smirnov statistics."""
+    return evaluation.score_bands(table(spark, data_dir, "holdout_scores"))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model runs ranked by held-out ROC-AUC, with the winner marked."""
     return evaluation.leaderboard(table(spark, data_dir, "holdout_scores"))

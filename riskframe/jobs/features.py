@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from riskframe.jobs.tables import ledger
 from riskframe.operators import customers, features, transforms
 from riskframe.operators.customers import BEHAVIOUR_FEATURES
+from riskframe.plans import feature_prep
 from riskframe.plans.feature_prep import apply_feature_state, fit_feature_state
 from riskframe.session import output_dir
+from riskframe.sources.ledger import check_structure
 from riskframe.functions.time import utc_timestamp_literal
 
 ROW_KEY = ["transaction_id", "received_at"]
@@ -122,8 +124,17 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ready_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default customer preparation fitted and applied on the same ledger."""
+    return feature_prep.model_ready_features(ledger(spark, data_dir), output_dir(spark, "model_ready_features"))
+
+
+def transaction_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full preparation per transaction, fitted on the ledger, saved, reloaded and applied to it."""
     df = ledger(spark, data_dir)
-    return apply_feature_state(fit_feature_state(df), df)
+    check_structure(df)
+    preparation, made = feature_prep.transaction_preparation(TOP_LEVELS)
+    path = output_dir(spark, "transaction_features") + "/state"
+    preparation.fit(df).write().save(path)
+    return PipelineModel.load(path).transform(df).select(*ROW_KEY, "fraud_result", *made)
 
 
 # Rows received before this instant form the earlier data the state is fitted on.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.time import elapsed_days, is_night, utc_date, utc_hour, utc_weekday
@@ -158,3 +158,61 @@ def customer_behaviour(
         (F.col("_night") / n).alias("night_transaction_ratio"),
         (F.col("_weekend") / n).alias("weekend_transaction_ratio"),
     )
+
+
+DAY_MICROS, HOUR_MICROS = 86_400_000_000, 3_600_000_000
+HISTORY_DAYS = (30, 60, 90)
+
+
+def history_features(ledger: DataFrame, days: tuple[int, ...] = HISTORY_DAYS) -> DataFrame:
+    """Each transaction with its account's recency, frequency and monetary totals just before it.
+
+    A transaction delivered again counts once, as first received; those without an account or a
+    time are left out.  Only strictly earlier transactions count, so later ones never change a row.
+
+    What an account had done up to any moment is a running sum, and a period is the difference
+    of two.  Sums run within each hour of an account and over its hours, so that an account with
+    a large share of the ledger is spread over many tasks.
+    """
+    fields = ("account_id", "transaction_start_time", "amount", "fraud_result")
+    first = ledger.groupBy("transaction_id").agg(F.min(F.struct("received_at", *fields)).alias("t")).select("transaction_id", "t.*")
+    known = first.where("account_id is not null and transaction_start_time is not null").withColumn("time", F.unix_micros("transaction_start_time"))
+
+    def mark(back: int | None):
+        """A moment: the transaction itself (no ``back``), or a look at the sums so many days before it."""
+        own = back is None
+        return F.struct(
+            F.lit(back).cast("int").alias("back"),
+            (F.col("time") - (back or 0) * DAY_MICROS).alias("at"),
+            F.lit(int(own)).cast("long").alias("n"),
+            (F.col("amount").try_cast("decimal(28,6)") if own else F.lit(None).cast("decimal(28,6)")).alias("total"),
+            F.when(F.lit(own), F.col("time")).alias("latest"),
+            F.when(F.lit(back == 0), F.struct(*fields, "time")).alias("row"),
+        )
+
+    marks = known.select("transaction_id", F.col("account_id").alias("account"), F.inline(F.array(*map(mark, (None, 0, *days)))))
+    marks = marks.withColumn("hour", F.floor(F.col("at") / HOUR_MICROS))
+    sums = {"n": F.sum, "total": F.sum, "latest": F.max}
+    in_hour = Window.partitionBy("account", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    hours_before = Window.partitionBy("account").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = marks.groupBy("account", "hour").agg(*(add(c).alias(c) for c, add in sums.items())).select(
+        "account", "hour", *(add(c).over(hours_before).alias(f"{c}_hours") for c, add in sums.items())
+    )
+    looks = marks.select("transaction_id", "account", "hour", "back", "row", *(add(c).over(in_hour).alias(c) for c, add in sums.items()))
+    seen = looks.where("back is not null").join(hours, ["account", "hour"]).select(
+        "transaction_id", "back", "row", F.greatest("latest", "latest_hours").alias("latest"),
+        *((F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_hours", F.lit(0))).alias(c) for c in ("n", "total")),
+    )
+
+    def within(c: str, d: int):
+        return F.sum(F.when(F.col("back") == 0, F.col(c)).when(F.col("back") == d, -F.col(c)))
+
+    rows = seen.groupBy("transaction_id").agg(
+        F.max("row").alias("row"), F.max(F.when(F.col("back") == 0, F.col("latest"))).alias("latest"),
+        *(within("n", d).alias(f"frequency_{d}d") for d in days), *(within("total", d).alias(f"total_{d}d") for d in days),
+    )
+    return rows.select(
+        "transaction_id", *(f"row.{f}" for f in fields),
+        F.floor((F.col("row.time") - F.col("latest")) / DAY_MICROS).alias("recency_days"),
+        *(f"frequency_{d}d" for d in days), *(F.round(F.col(f"total_{d}d").cast("double"), 2).alias(f"monetary_{d}d") for d in days),
+    )

@@ -205,10 +205,11 @@ class MissingValueImputer(Estimator, DefaultParamsReadable, DefaultParamsWritabl
         num = [c for c in self.getOrDefault(self.numericCols) if c in df.columns]
         txt = [c for c in self.getOrDefault(self.textCols) if c in df.columns]
         how = self.getOrDefault(self.strategy)
+        middle = exact_quantile_values(df, num, [0.5]) if how == "median" and num else {}
         aggs = []
         for i, c in enumerate(num):
             x = F.col(c).cast("double")
-            stat = {"mean": F.avg(x), "median": F.median(x), "most_frequent": F.mode(x, deterministic=True)}[how]
+            stat = F.lit(middle[c][0]) if middle else F.avg(x) if how == "mean" else F.mode(x, deterministic=True)
             aggs.append(stat.alias(f"n{i}"))
         aggs += [F.mode(F.col(c), deterministic=True).alias(f"t{i}") for i, c in enumerate(txt)]
         row = df.agg(*aggs).first() if aggs else None

@@ -119,14 +119,41 @@ def coerce_ledger(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files, whatever order each has its columns in; empty text becomes null.
+
+    Files with the same header are read together, under their own column names.  A column that
+    only some files have is null for the others, but a file that lacks a required column which
+    others have fails the read.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("header"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("header", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+    parts = [spark.read.options(**options).csv(r["files"]) for r in groups]
+    if not parts:
+        return spark.createDataFrame([], T.StructType())
+    whole = parts[0]
+    for part in parts[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    for part in parts:
+        lacking = [c for c in missing_required(part.columns) if c in whole.columns]
+        if lacking:
+            raise ValidationError(f"a ledger file lacks required columns: {lacking}")
+    return whole.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in whole.columns))
+
+
 def read_raw_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the delivered ledger under the declared schema.
 
     Parquet keeps its stored types (checked against the schema by name); CSV columns are
-    named by the file's header and read as text, then typed by ``coerce_ledger``.
+    named by each file's header and read as text, then typed by ``coerce_ledger``.
     """
     if fmt == "csv":
-        return spark.read.option("header", True).csv(path)
+        return _read_csv(spark, path)
     stored = spark.read.parquet(path)
     declared = [f for f in RAW_LEDGER_SCHEMA.fields if f.name in stored.columns]
     extra = [f for f in stored.schema.fields if f.name not in {d.name for d in declared}]

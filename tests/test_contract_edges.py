@@ -58,6 +58,19 @@ def test_csv_columns_follow_the_header(spark, tmp_path):
     assert (got["transaction_id"], got["account_id"], got["amount"]) == ("t1", "a1", 5.5)
 
 
+def test_csv_files_with_their_own_column_order(spark, tmp_path):
+    texts = [" a, b ", 'say "x"', "back\\slash", "two\nlines", None]
+    rows = spark.createDataFrame([(f"t{k}", t, f"{k}.5") for k, t in enumerate(texts)], "transaction_id string, provider_id string, amount string")
+    path = str(tmp_path / "ledger")
+    for mode, part in (("overwrite", rows.where("transaction_id < 't2'")), ("append", rows.where("transaction_id >= 't2'").select("amount", "transaction_id", "provider_id"))):
+        part.coalesce(1).write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    got = {r["transaction_id"]: (r["provider_id"], r["amount"]) for r in typed_ledger(spark, path, "csv").collect()}
+    assert got == {f"t{k}": (t, k + 0.5) for k, t in enumerate(texts)}
+    rows.select("transaction_id", "amount").write.mode("append").option("header", True).csv(path)
+    with pytest.raises(ValidationError):
+        typed_ledger(spark, path, "csv")
+
+
 @pytest.mark.parametrize("n", [60, 9000])
 def test_clusters_are_nearest_to_their_own_means(spark, n):
     rng = np.random.default_rng(n)

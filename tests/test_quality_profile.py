@@ -97,12 +97,14 @@ def test_bounded_exact_quantiles_match_numpy(spark):
     xs = np.concatenate([rng.lognormal(5, 2, 4000).round(2), np.full(1500, 7.0), -rng.exponential(100, 800).round(1)])
     df = spark.createDataFrame([(float(x), float(x) if i % 3 else None) for i, x in enumerate(xs)], "a double, b double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    forced = exact_quantile_values(df, ["a", "b"], probs, small_n=0, max_bracket=50)
+    coarse = exact_quantile_values(df, ["a", "b"], probs, accuracy=20, cells=4)
     direct = exact_quantile_values(df, ["a", "b"], probs)
     kept = np.array([x for i, x in enumerate(xs) if i % 3])
-    for got in (forced, direct):
+    for got in (coarse, direct):
         assert np.allclose(got["a"], [np.quantile(xs, p) for p in probs], rtol=1e-12)
         assert np.allclose(got["b"], [np.quantile(kept, p) for p in probs], rtol=1e-12)
     empty = spark.createDataFrame([(None,)], "a double")
     assert exact_quantile_values(empty, ["a"], [0.5]) == {"a": [None]}
+    extremes = spark.createDataFrame([(x,) for x in (-1.7e308, -5e-324, 0.0, 5e-324, 1.7e308, float("inf"))], "a double")
+    assert exact_quantile_values(extremes, ["a"], [0.0, 0.2, 0.6, 0.8, 1.0], cells=4) == {"a": [-1.7e308, -5e-324, 5e-324, 1.7e308, float("inf")]}
 
