@@ -155,10 +155,11 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | str | None = None
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "terms": [sorted(set(buckets(t or ""))) for t in batch["text"]]})
+            yield pd.DataFrame({"label": batch["label"], "terms": [np.array(sorted(set(buckets(t or ""))), "<u4").tobytes() for t in batch["text"]]})
 
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(sample, "id").select("label", "text").dropDuplicates(["text"])
-    found = texts.mapInPandas(terms, "label int, terms array<long>").toPandas()
+    found = texts.mapInPandas(terms, "label int, terms binary").toPandas()
+    found["terms"] = [np.frombuffer(t, "<u4") for t in found["terms"]]  # four bytes a term, as FIT_DOCS may be long texts
     found = found[unlike(found["terms"].tolist())]
     if found.empty:
         return FactorizationMachine(np.zeros(0, np.int64), np.zeros(1), np.zeros((1, FACTORS)))
