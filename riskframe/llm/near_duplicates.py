@@ -24,8 +24,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
 """Two texts at the limit of similarity share a band with a chance of 99.99 %."""
-FEW = 8
-"""Classes in a band's bucket that are compared each with each; with more, each is compared with two."""
+BLOCK = 1000
+"""Texts of a bucket that one task compares with the others there; larger buckets are split."""
 SMALL_LIST = 1_000_000
 """Most texts (about 100 bytes each) listed to every executor; longer lists are joined by a shuffle."""
 KNOWN_WORDS = 500_000
@@ -153,25 +153,31 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs to compare between the classes that meet in a bucket (``bucket``, ``label``, ``digest``).
+    """Every pair of texts of different classes that meet in a bucket (``bucket``, ``label``, ``digest``).
 
-    One text stands for each class of a bucket.  Few classes are compared each with each, many
-    with the least and the greatest text there.
+    One of the two is always outside the bucket's largest class.  Those texts are sent to every
+    block of the bucket, so neither a large class nor a large bucket ends in one task.
     """
-    standing = buckets.groupBy("bucket", "label").agg(F.min("digest").alias("digest"))
-    met = standing.groupBy("bucket").agg(F.count("*").alias("n"), F.min("digest").alias("least"), F.max("digest").alias("greatest")).where("n > 1")
-    few = standing.join(met.where(F.col("n") <= FEW).select("bucket"), "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("digest")).alias("d"))
-    each = few.select(F.explode(F.expr("flatten(transform(d, (x, i) -> transform(slice(d, 1, i), y -> struct(x AS a, y AS b))))")).alias("p")).select("p.*")
-    many = standing.join(met.where(F.col("n") > FEW), "bucket").select("digest", F.explode(F.array("least", "greatest")).alias("b"))
-    return each.unionByName(many.where("digest != b").select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b"))).distinct()
+    sizes = buckets.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    met = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest")).where("classes > 1")
+    dealt = buckets.join(met.select("bucket", "n", F.col("largest.label").alias("largest")), "bucket").select(
+        "bucket", "label", "digest", (F.col("label") == F.col("largest")).alias("in_largest"), F.ceil(F.col("n") / BLOCK).alias("blocks")
+    )
+    there = dealt.select("bucket", F.pmod(F.xxhash64("digest"), "blocks").alias("block"), "label", "digest", "in_largest")
+    others = dealt.where("not in_largest").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("label").alias("other_label"), F.col("digest").alias("other")
+    )
+    pairs = others.join(there, ["bucket", "block"]).where("label != other_label and (in_largest or other < digest)")
+    return pairs.select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b")).distinct()
 
 
 def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataFrame:
     """``digest`` (MD5 of a text) and ``label``, alike for texts linked by similarity; texts without a link are left out.
 
     Equal texts are one text.  The first round compares every text with two of each of its
-    buckets, which joins large groups without listing their pairs; the second compares the
-    classes that still meet in a bucket.
+    buckets, which joins large groups without listing their pairs.  The second compares one text
+    of each class that still meets others in a bucket, and the third all texts of the classes
+    left apart, so every two texts that share a band are compared or already in one class.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -194,14 +200,22 @@ def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataF
     links = spark.read.parquet(f"{scratch}/links-1")
     labels = connected_components(links, f"{scratch}/components-1").withColumnRenamed("node", "digest")
 
-    labelled = buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
     compared = spark.read.parquet(f"{scratch}/pairs-1")
-    _pairs(labelled).join(compared, ["a", "b"], "left_anti").write.parquet(f"{scratch}/pairs-2")
-    _similar(spark.read.parquet(f"{scratch}/pairs-2"), texts).write.parquet(f"{scratch}/links-2")
-    further = spark.read.parquet(f"{scratch}/links-2")
-    if further.isEmpty():
-        return labels
-    return connected_components(links.unionByName(further), f"{scratch}/components-2").withColumnRenamed("node", "digest")
+    for step in (2, 3):
+        labelled = buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+        if step == 2:
+            labelled = labelled.groupBy("bucket", "label").agg(F.min("digest").alias("digest"))
+        _pairs(labelled).join(compared, ["a", "b"], "left_anti").write.parquet(f"{scratch}/pairs-{step}")
+        pairs = spark.read.parquet(f"{scratch}/pairs-{step}")
+        compared = compared.unionByName(pairs)
+        if pairs.isEmpty():
+            continue
+        _similar(pairs, texts).write.parquet(f"{scratch}/links-{step}")
+        further = spark.read.parquet(f"{scratch}/links-{step}")
+        if not further.isEmpty():
+            links = links.unionByName(further)
+            labels = connected_components(links, f"{scratch}/components-{step}").withColumnRenamed("node", "digest")
+    return labels
 
 
 def document_classes(docs: DataFrame, scratch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -80,6 +80,29 @@ def test_near_copies_share_a_class_and_one_stays(spark, tmp_path):
     assert near_duplicates.document_classes(docs.limit(0), str(tmp_path / "e")).count() == 0
 
 
+def test_near_copies_are_found_among_texts_just_below_the_limit(spark, tmp_path):
+    draw = random.Random(9)
+    template = prose(draw, 400)
+    texts = []
+    for _ in range(40):
+        shared = prose(draw, 15)
+        texts += [f"{template} {shared} {prose(draw, 41)}" for _ in range(2)]
+    bags = [near_duplicates.shingle_bag(text) for text in texts]
+    alike = {(a, b) for b in range(80) for a in range(b) if near_duplicates.similarity(bags[a], bags[b]) >= near_duplicates.SIMILAR}
+    assert alike == {(a, a + 1) for a in range(0, 80, 2)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.document_classes(docs, str(tmp_path / "c")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {k: k // 2 * 2 for k in range(80)}
+
+
+def test_every_pair_of_a_mixed_bucket_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    label = {f"t{k:02d}": "big" if k < 12 else f"c{k // 2}" for k in range(25)}
+    buckets = spark.createDataFrame([(1, c, d) for d, c in label.items()] + [(2, "big", "t00"), (2, "big", "t01")], "bucket long, label string, digest string")
+    got = near_duplicates._pairs(buckets).collect()
+    assert sorted((r["a"], r["b"]) for r in got) == sorted((a, b) for a in label for b in label if b < a and label[a] != label[b])
+
+
 def test_items_are_found_whole_inside_long_documents(spark, tmp_path):
     draw = random.Random(2)
     items = {k: prose(draw, n) for k, n in enumerate((4, 5, 9, 40, 200))}
