@@ -27,10 +27,15 @@ MASK = "[SECRET]"
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
 _PARTS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")
 _WORD = re.compile(r"[A-Za-z]{4,}")
-_CREDENTIAL = re.compile(r"token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth|bearer|credential", re.IGNORECASE)
-_HARMLESS = re.compile(r"sha\d*|md5|checksum|commit|digest|uuid|guid|revision|example|sample|dummy|placeholder|hash|order|phone|card", re.IGNORECASE)
+_CREDENTIAL = re.compile(
+    r"token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|bearer|credential", re.IGNORECASE
+)
+_GIVEN = re.compile(r"[=:]\s*[\"'`]?(?=([^\s\"'`,;&<>(){}\[\]]{8,}))")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HARMLESS = frozenset("sha md checksum commit digest uuid guid revision example sample dummy placeholder hash order phone card".split())
 _ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
 _NAMED = re.compile(r"(?:^|[^A-Za-z])([A-Za-z][\w.\-]*)[\"']?\s*[=:]\s*[\"'`]?$")
+_TOLD = re.compile(r"(?:^|[\s(\"'`])([A-Za-z]+\d*)\s+[\"'`(]?$")
 _TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?\b", re.IGNORECASE)
 BEFORE = 60
 """Characters in front of a candidate that count as its neighbourhood."""
@@ -39,16 +44,33 @@ FEATURES = ("length", "turns", "digit_share", "distinct_share", "word_share", "s
 _COLUMNS = ", ".join(f"{f} double" for f in FEATURES)
 
 
+def _is_harmless(text: str) -> bool:
+    """Whether a whole word of the text, or of a name in it such as ``commitSha256``, is a harmless one."""
+    return not _HARMLESS.isdisjoint(map(str.lower, _NAME_PARTS.findall(text)))
+
+
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where the long runs stand, and the shorter values given to a credential's name."""
+    spans = [match.span() for match in _CANDIDATE.finditer(text)]
+    for match in _GIVEN.finditer(text):
+        start, end = match.span(1)
+        named = _NAMED.search(text[max(0, start - BEFORE) : start])
+        if named and _CREDENTIAL.search(named[1]) and not any(start < e and s < end for s, e in spans):
+            spans.append((start, end))
+    return sorted(spans)
+
+
 def find_candidates(text: str | None, path: str | None = None) -> list[dict]:
-    """Runs of 16 or more letters, digits and ``+/_-`` that hold a digit, or are assigned to a credential's name.
+    """Runs of 16 or more letters, digits and ``+/_-`` that hold a digit, and values of 8 or more characters assigned to a credential's name.
 
     The dictionary a candidate is held against are the other words of its text.  ``label`` is 1
-    for a value with letters and digits that is assigned to a credential's name, 0 for runs
-    without letters, in a URL or next to a harmless name, and null where neither is clear.
+    for a value with letters and digits that is assigned to a credential's name, whatever stands
+    near it; 0 for runs without letters, in a URL or with a harmless name or word right before
+    them; and null where neither is clear, as for a name that is both.
     """
     found, words = [], None
-    for match in _CANDIDATE.finditer(text or ""):
-        value, before = match.group(), text[max(0, match.start() - BEFORE) : match.start()]
+    for start, end in _spans(text or ""):
+        value, before = text[start:end], text[max(0, start - BEFORE) : start]
         digits = sum(map(str.isdigit, value))
         named = _NAMED.search(before)
         credential = bool(named and _CREDENTIAL.search(named[1]))
@@ -57,15 +79,19 @@ def find_candidates(text: str | None, path: str | None = None) -> list[dict]:
         if words is None:
             words = {w.lower() for w in _WORD.findall(_CANDIDATE.sub(" ", text))}
         in_url = "://" in before.rsplit(None, 1)[-1] if before.split() and not before[-1:].isspace() else False
-        harmless = bool(_HARMLESS.search(before.rsplit("\n", 1)[-1][-25:]))
+        told = named or _TOLD.search(before)
+        harmless = bool(told and _is_harmless(told[1]))
         letters = sum(map(str.isalpha, value))
-        clear = 1 if credential and digits and letters and not harmless else 0 if not letters or in_url or harmless else None
+        if credential:
+            clear = 1 if digits and letters and not harmless else None if letters else 0
+        else:
+            clear = 0 if not letters or in_url or harmless else None
         found.append({
-            "start": match.start(), "length": float(len(value)), "turns": (len(_PARTS.findall(value)) - 1) / len(value),
+            "start": start, "length": float(len(value)), "turns": (len(_PARTS.findall(value)) - 1) / len(value),
             "digit_share": digits / len(value), "distinct_share": len(set(value)) / len(value),
             "word_share": sum(len(w) for w in _WORD.findall(value) if w.lower() in words) / len(value),
             "slashes": float(value.count("/")), "in_url": float(in_url), "test_path": float(bool(_TEST_PATH.search(path or ""))),
-            "credential_near": float(bool(_CREDENTIAL.search(before))), "harmless_near": float(harmless),
+            "credential_near": float(bool(_CREDENTIAL.search(before))), "harmless_near": float(_is_harmless(before.rsplit("\n", 1)[-1][-25:])),
             "assigned": float(bool(_ASSIGNED.search(before))), "label": clear,
         })
     return found

@@ -154,6 +154,25 @@ def test_secrets_are_masked_and_other_runs_are_not(spark, tmp_path):
     assert secret_scan.scan_documents(docs.limit(0), str(tmp_path / "n")).count() == 0
 
 
+@pytest.mark.parametrize("text, value, label", [  # all values are made up for the test
+    (f"SharedAccessKey={SECRET}", SECRET, 1),
+    (f"shared_secret: {SECRET}", SECRET, 1),
+    (f"mail a@example.com token={SECRET}", SECRET, 1),
+    (f"discard the guide, {SECRET}", SECRET, None),
+    (f"commitSha = {SECRET}", SECRET, 0),
+    (f"password_hash = {SECRET}", SECRET, None),
+    ("password=hunter2hunter now", "hunter2hunter", 1),
+    ('db_password: "p@ss-w0rd!"', "p@ss-w0rd!", 1),
+])
+def test_names_settle_what_a_value_is(text, value, label):
+    [found] = secret_scan.find_candidates(text)
+    assert (text[found["start"] :][: int(found["length"])], found["label"]) == (value, label)
+
+
+def test_short_words_are_no_candidates_without_a_credentials_name():
+    assert not secret_scan.find_candidates("author: Katherine7 secretary=Margaret1 colour: turquoise9")
+
+
 def test_quality_is_learnt_from_few_labels(spark, tmp_path):
     draw = random.Random(6)
     rows = [(k, prose(draw, 80) if k % 3 else " ".join(["$#@"] * 80), "en", f"s{k % 5}") for k in range(600)]
