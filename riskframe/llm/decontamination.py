@@ -15,10 +15,12 @@ from math import ceil, comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import plain_words, window_hashes
+from riskframe.llm.words import bind, plain_words, window_hashes
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
+UNSPACED = r"([\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
+"""Characters of the scripts that do not part words by spaces; the range in front settles most other text at once."""
 SKETCH = 16
 MISSED = 1e-4
 """Chance that the search passes over a document that has just ``CONTAINED`` of an item."""
@@ -47,14 +49,29 @@ def _needed(n: Column) -> Column:
     return classes
 
 
+def _words(text: Column) -> Column:
+    """The plain words; scripts written without spaces are cut into characters."""
+    return plain_words(F.regexp_replace(text, UNSPACED, " $1 "))
+
+
+def _shingles(text: Column, sizes: list[int]) -> Column:
+    """A hash for each run of words of each size."""
+    return bind(_words(text), lambda w: F.flatten(F.array(*(window_hashes(w, size) for size in sizes))))
+
+
 def item_sketches(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """``item``, its distinct ``shingles``, the ``sketch`` among them and the hits ``needed``.
+    """``item``, its distinct ``shingles`` of ``size`` words, the ``sketch`` among them and the hits ``needed``.
 
-    Items of fewer than five words have no shingle and are left out: they would match anywhere.
+    An item of fewer than five words is one shingle, so that only its whole run of words matches;
+    one without words is left out.
     """
-    shingles = F.array_sort(F.array_distinct(window_hashes(plain_words(items[text_col]), SHINGLE_WORDS)))
-    sized = items.select(items[id_col].alias("item"), shingles.alias("shingles")).where(F.size("shingles") > 0)
-    return sized.select("item", "shingles", F.slice("shingles", 1, SKETCH).alias("sketch"), _needed(F.size("shingles")).alias("needed"))
+    whole = lambda w: [F.when(F.size(w) == n, window_hashes(w, n)) for n in range(1, SHINGLE_WORDS)]
+    parts = bind(_words(items[text_col]), lambda w: F.struct(
+        F.least(F.size(w), F.lit(SHINGLE_WORDS)).alias("size"),
+        F.array_sort(F.array_distinct(F.coalesce(*whole(w), window_hashes(w, SHINGLE_WORDS)))).alias("shingles"),
+    ))
+    sized = items.select(items[id_col].alias("item"), parts.alias("parts")).select("item", "parts.*").where(F.size("shingles") > 0)
+    return sized.select("item", "size", "shingles", F.slice("shingles", 1, SKETCH).alias("sketch"), _needed(F.size("shingles")).alias("needed"))
 
 
 def contaminated_texts(docs: DataFrame, items: DataFrame, scratch: str, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -65,9 +82,10 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, scratch: str, text_col
     spark = docs.sparkSession
     item_sketches(items, item_col, item_text_col).write.parquet(f"{scratch}/items")
     sketched = spark.read.parquet(f"{scratch}/items")
+    sizes = sorted(row["size"] for row in sketched.select("size").distinct().collect()) or [SHINGLE_WORDS]
     texts = docs.select(F.md5(docs[text_col]).alias("digest"), docs[text_col].alias("text")).where("text is not null")
 
-    shingles = texts.select("digest", F.explode(window_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("hash"))
+    shingles = texts.select("digest", F.explode(_shingles(F.col("text"), sizes)).alias("hash"))
     hits = shingles.join(sketched.select("item", "needed", F.explode("sketch").alias("hash")), "hash")
     found = hits.groupBy("digest", "item", "needed").agg(F.size(F.collect_set("hash")).alias("hits")).where("hits >= needed")
     found.groupBy("digest").agg(F.collect_set("item").alias("items")).write.parquet(f"{scratch}/candidates")
@@ -76,7 +94,7 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, scratch: str, text_col
     if candidates.count() <= SMALL_CANDIDATES:
         candidates = F.broadcast(candidates)
     checked = texts.join(candidates, "digest").select(
-        "digest", F.array_distinct(window_hashes(plain_words(F.col("text")), SHINGLE_WORDS)).alias("has"), F.explode("items").alias("item")
+        "digest", F.array_distinct(_shingles(F.col("text"), sizes)).alias("has"), F.explode("items").alias("item")
     )
     share = F.size(F.array_intersect("has", "shingles")) / F.size("shingles")
     exact = checked.join(sketched, "item").select("digest", "item", share.alias("containment")).where(F.col("containment") >= CONTAINED)

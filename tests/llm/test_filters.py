@@ -116,6 +116,14 @@ def test_items_are_found_whole_inside_long_documents(spark, tmp_path):
     assert sorted(r["doc_id"] for r in clean.collect()) == [7, 8, 9]
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark, tmp_path):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "日本の首都はどこですか"), (3, "水的沸点")], "item_id long, text string")
+    texts = ["Quiz: who wrote, Hamlet", "who wrote the play Hamlet", "問題。日本の首都はどこですか？東京です", "請問水的沸点是多少", "水的温度和沸点", "日本の食べ物"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_contaminated(docs, items, str(tmp_path / "f")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (2, 2), (3, 3)]
+
+
 def test_toxic_pairs_of_terms_are_learnt():
     draw = random.Random(4)
     texts, labels = [], []
