@@ -36,14 +36,16 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base col embed hr input link meta param track".split())
-ASIDE = frozenset("aside button dialog footer form head header menu nav select".split())
+ASIDE = frozenset("aside button dialog footer head header menu nav select".split())
 """Elements that never hold the article; a header inside one does."""
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
     "disqus footer form masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted "
     "related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-"""Words in a class, id or role that mark menus, notices, adverts and reader comments."""
+"""Words in a class, id or role that mark menus, notices, adverts and reader comments, unless the article lies inside."""
+MOST = 0.9
+"""Share of the page's text from which an element holds the content, whatever its names say."""
 MAIN = frozenset(("article", "main"))
 GROUPING = frozenset("div section td".split())
 CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -54,7 +56,7 @@ THRESHOLD = 0.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "aside")
+    __slots__ = ("tag", "parent", "path", "aside", "doubtful")
 
     def __init__(self, tag: str, parent: _Element | None, names: str = ""):
         self.tag, self.parent = tag, parent
@@ -62,7 +64,8 @@ class _Element:
         inside = parent.aside if parent else False
         in_article = tag == "header" and any(e.tag in MAIN for e in above(parent))
         words = set(re.split(r"[^a-z]+", names))
-        self.aside = inside or (tag in ASIDE and not in_article) or (tag not in ("html", "body") and bool(words & ASIDE_WORDS))
+        self.aside = inside or (tag in ASIDE and not in_article)
+        self.doubtful = tag == "form" or (tag not in ("html", "body") and bool(words & ASIDE_WORDS))
 
 
 def above(element: _Element | None) -> Iterator[_Element]:
@@ -100,12 +103,30 @@ def _blocks(html: str) -> Iterator[tuple[_Element, str]]:
     yield element, "".join(text)
 
 
+def _without_asides(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """The blocks outside forms and elements named like an aside; those around the article or most of the text are none."""
+    held: dict[_Element, int] = defaultdict(int)
+    articles: dict[_Element, int] = defaultdict(int)
+    for element, text in blocks:
+        for e in above(element):
+            held[e] += len(text)
+        nearest = next((e for e in above(element) if e.tag in MAIN or e.doubtful), None)
+        if nearest and nearest.tag in MAIN:
+            articles[nearest] += len(text)
+    total = sum(len(text) for _, text in blocks)
+    content = {e for e, n in held.items() if n >= MOST * total}
+    if articles:
+        content.update(above(max(articles, key=articles.__getitem__)))
+    return [(element, text) for element, text in blocks if not any(e.doubtful and e not in content for e in above(element))]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; '' for null, empty and text-free pages."""
     blocks = []
     for element, raw in _blocks(html or ""):
         if not element.aside and (text := _SPACE.sub(" ", unescape(raw)).strip()):
             blocks.append((element, text))
+    blocks = _without_asides(blocks)
     if not blocks:
         return ""
 
@@ -126,7 +147,7 @@ def main_text(html: str | None) -> str:
 
 
 def _content_root(content: list[tuple[_Element, str]]) -> _Element:
-    """The innermost element that holds nearly all marked text, or the article or main element around it."""
+    """The innermost element that holds all marked text, or the article or main element around it."""
     held: dict[int, int] = defaultdict(int)
     for element, text in content:
         for e in above(element):
@@ -137,7 +158,7 @@ def _content_root(content: list[tuple[_Element, str]]) -> _Element:
         return around[-1]
     total = sum(len(text) for _, text in content)
     outwards = list(above(longest.parent or longest))
-    return next((e for e in outwards if held[id(e)] >= 0.9 * total), outwards[-1])
+    return next((e for e in outwards if held[id(e)] >= total), outwards[-1])
 
 
 def _belongs(element: _Element, root: _Element, marked: set[int]) -> bool:

@@ -205,6 +205,19 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "Fish and chips, they say, are good; really good." + " And so on, and on." * 20
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<div class='page has-sidebar'><article><p>{LONG}</p></article><div class=sidebar><p>Buy, buy.</p></div></div>", LONG),
+    (f"<main><article class='comments-open'><p>{LONG}</p></article><div class=comments><article>No, no.</article></div></main>", LONG),
+    (f"<body><form><nav>Menu</nav><div><p>{LONG}</p></div></form></body>", LONG),
+    (f"<div><p>First, a word.</p></div><div><p>{LONG}</p><p>{LONG}</p></div>", f"First, a word.\n{LONG}\n{LONG}"),
+])
+def test_articles_inside_elements_named_like_asides_are_kept(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_urls_follow_rules_then_the_models(spark, tmp_path):
     good = [f"https://www.site{k}.example.net/news/{k}" for k in range(60)]
     bad = [f"http://casino-{k}.example.net/win" for k in range(20)]
