@@ -2,7 +2,7 @@
 
 Every prefix of a piece has exactly one encoding, and its last token settles the rest: it is
 the vocabulary word that ends there and is compatible with the last token of the prefix before
-it.  A suffix automaton lists the words that end at each position, a pair test picks the one,
+it.  An Aho-Corasick automaton lists the words that end at each position, a pair test picks the one,
 and following the stored tokens backwards gives the ids.  Work grows with the piece's length,
 not with the number of merges it takes.
 """
