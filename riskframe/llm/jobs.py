@@ -10,6 +10,7 @@ from riskframe.llm import byte_level, prefix_bpe, token_store, toxicity
 from riskframe.llm.decontamination import find_contaminated
 from riskframe.llm.html_text import extract_text
 from riskframe.llm.near_duplicates import document_classes
+from riskframe.llm.nearest_vectors import nearest_neighbours
 from riskframe.llm.quality_classifier import score_documents
 from riskframe.llm.quality_rules import judge_documents
 from riskframe.llm.secret_scan import scan_documents
@@ -86,3 +87,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learnt from few labels."""
     return score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), output_dir(spark, "quality_scores"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, output_dir(spark, "nearest_vectors"))
