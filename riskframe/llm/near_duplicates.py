@@ -1,7 +1,7 @@
 """Near-duplicate documents by BagMinHash signatures.
 
 Texts are compared as bags of five-word shingles, so a line repeated a hundred times weighs a
-hundred times.  Every shingle owns random points in time, a Poisson process for each level of
+hundred times.  In scripts written without spaces every character is a word.  Every shingle owns random points in time, a Poisson process for each level of
 its count; a register keeps the earliest point that falls on it.  Two texts agree in a register
 with a probability equal to their weighted Jaccard similarity.  Texts that agree in a band of
 registers are compared exactly, and linked texts form a class.
@@ -9,7 +9,9 @@ registers are compared exactly, and linked texts form a class.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,11 +26,16 @@ SHINGLE_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 5
 """Two texts at the limit of similarity share a band with a chance of 99.99 %."""
-BLOCK = 1000
-"""Texts of a bucket that one task compares with the others there; larger buckets are split."""
+BLOCK = 250
+BLOCK_CHARS = 16_000_000
+"""About so many texts or characters of a bucket are compared with as many others at a time."""
 SMALL_LIST = 1_000_000
 """Most texts (about 100 bytes each) listed to every executor; longer lists are joined by a shuffle."""
 KNOWN_WORDS = 500_000
+LONG_WORD = 40
+"""Longer words are hashed anew each time, so that the known ones take little memory."""
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+"""Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese."""
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,9 +49,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -56,7 +65,8 @@ def shingle_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than five words is one shingle; one without words has none.
     """
-    words = (text or "").lower().split()
+    text = (text or "").lower()
+    words = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
     hashes = np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
     if not len(hashes):
         return hashes, np.zeros(0, np.int64)
@@ -152,32 +162,108 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a string, b string")
 
 
-def _pairs(buckets: DataFrame) -> DataFrame:
-    """Every pair of texts of different classes that meet in a bucket (``bucket``, ``label``, ``digest``).
+def _blocks(buckets: DataFrame) -> DataFrame:
+    """Deal out the texts of every bucket in which several classes meet (``bucket``, ``label``, ``digest``, ``chars``).
 
-    One of the two is always outside the bucket's largest class.  Those texts are sent to every
-    block of the bucket, so neither a large class nor a large bucket ends in one task.
+    Of two texts of different classes one is always outside the bucket's largest class.  Those
+    texts, the guests, are dealt to blocks, and so are all texts; each block of guests meets each
+    block of texts once.  ``home`` and ``guest`` are a text's own blocks, ``row`` and ``column``
+    the blocks that meet.
     """
-    sizes = buckets.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    met = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest")).where("classes > 1")
-    dealt = buckets.join(met.select("bucket", "n", F.col("largest.label").alias("largest")), "bucket").select(
-        "bucket", "label", "digest", (F.col("label") == F.col("largest")).alias("in_largest"), F.ceil(F.col("n") / BLOCK).alias("blocks")
+    most = lambda n, chars: F.greatest(F.ceil(n / BLOCK), F.ceil(chars / BLOCK_CHARS)).cast("int")
+    sizes = buckets.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    met = sizes.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("chars").alias("c"), F.max(F.struct("n", "label", "chars")).alias("largest")
+    ).where("classes > 1")
+    met = met.select(
+        "bucket", F.col("largest.label").alias("largest"), most(F.col("n"), F.col("c")).alias("rows"),
+        most(F.col("n") - F.col("largest.n"), F.col("c") - F.col("largest.chars")).alias("columns"),
     )
-    there = dealt.select("bucket", F.pmod(F.xxhash64("digest"), "blocks").alias("block"), "label", "digest", "in_largest")
-    others = dealt.where("not in_largest").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("label").alias("other_label"), F.col("digest").alias("other")
+    dealt = lambda n: F.pmod(F.xxhash64("digest"), n).cast("int")
+    own = buckets.join(met, "bucket").select(
+        "bucket", "label", "digest", "rows", "columns", dealt(F.col("rows")).alias("home"),
+        F.when(F.col("label") != F.col("largest"), dealt(F.col("columns"))).alias("guest"),
     )
-    pairs = others.join(there, ["bucket", "block"]).where("label != other_label and (in_largest or other < digest)")
-    return pairs.select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b")).distinct()
+    place = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    as_text = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda k: place(F.col("home"), k))
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda k: place(k, F.col("guest")))
+    places = F.when(F.col("guest").isNull(), as_text).otherwise(F.array_union(as_text, as_guest))
+    return own.select("bucket", F.inline(places), "label", "digest", "home", F.coalesce("guest", F.lit(-1)).alias("guest"))
+
+
+class _Compared:
+    """The bags of a block's texts side by side, to hold one of them against all at once."""
+
+    def __init__(self, texts: list[str]):
+        bags = [shingle_bag(text) for text in texts]
+        sizes = np.array([len(shingles) for shingles, _ in bags])
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        known, self.shingles = np.unique(np.concatenate([shingles for shingles, _ in bags]), return_inverse=True)
+        self.counts = np.concatenate([counts for _, counts in bags])
+        self.totals = np.add.reduceat(self.counts, self.starts)
+        self.own = np.zeros(len(known), np.int64)
+
+    def similar(self, k: int) -> np.ndarray:
+        """Which texts are similar enough to the ``k``-th."""
+        mine = slice(self.starts[k], self.ends[k])
+        self.own[self.shingles[mine]] = self.counts[mine]
+        common = np.add.reduceat(np.minimum(self.own[self.shingles], self.counts), self.starts)
+        self.own[self.shingles[mine]] = 0
+        return common >= SIMILAR * (self.totals + self.totals[k] - common)
+
+
+def _joining_links(block: list) -> Iterator[tuple[str, str]]:
+    """Links between similar texts of a block, as many as are needed to join their classes.
+
+    Two texts are compared in the first band they share, so one bucket does it for all.
+    """
+    parent = {row.label: row.label for row in block}
+
+    def root(label: str) -> str:
+        while parent[label] != label:
+            parent[label] = label = parent[parent[label]]
+        return label
+
+    digests, bands = np.array([row.digest for row in block]), np.stack([row.bands for row in block])
+    at_home = np.array([row.home == row.row for row in block])
+    is_guest = np.array([row.guest >= 0 for row in block])
+    band = block[0].band
+    compared = None
+    for k, row in enumerate(block):
+        if row.guest != row.column:
+            continue
+        there = at_home & ~(is_guest & (digests >= row.digest)) & ~(bands[:, :band] == bands[k, :band]).any(axis=1)
+        there[there] = [root(block[other].label) != root(row.label) for other in np.flatnonzero(there)]
+        if there.any():
+            compared = compared or _Compared([row.text for row in block])
+            for other in np.flatnonzero(there & compared.similar(k)):
+                if root(block[other].label) != root(row.label):
+                    parent[root(block[other].label)] = root(row.label)
+                    yield row.digest, block[other].digest
+
+
+def _links_in_blocks(blocks: DataFrame) -> DataFrame:
+    """The joining links of all blocks; each is gathered in one task, one after the other."""
+    key = ["bucket", "row", "column"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for _, block in groupby(rows, lambda row: (row.bucket, row.row, row.column)):
+            links = list(_joining_links(list(block)))
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+    return blocks.repartition(*key).sortWithinPartitions(*key).mapInPandas(compare, "a string, b string")
 
 
 def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataFrame:
     """``digest`` (MD5 of a text) and ``label``, alike for texts linked by similarity; texts without a link are left out.
 
     Equal texts are one text.  The first round compares every text with two of each of its
-    buckets, which joins large groups without listing their pairs.  The second compares one text
-    of each class that still meets others in a bucket, and the third all texts of the classes
-    left apart, so every two texts that share a band are compared or already in one class.
+    buckets, which joins large groups without listing their pairs.  The second compares all texts
+    of the classes that still meet in a bucket, so every two texts that share a band are compared
+    or already in one class.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -185,13 +271,14 @@ def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataF
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"digest": batch["digest"], "bands": [bands(text) for text in batch["text"]]})
+            yield pd.DataFrame({"digest": batch["digest"], "chars": batch["text"].str.len(), "bands": [bands(text) for text in batch["text"]]})
 
-    signed = texts.mapInPandas(sign, "digest string, bands array<long>").where("bands is not null")
-    signed.groupBy("digest").agg(F.first("bands").alias("bands")).write.parquet(f"{scratch}/signed")
-    buckets = spark.read.parquet(f"{scratch}/signed").select(
-        "digest", F.posexplode("bands").alias("band", "value")
-    ).select("digest", F.xxhash64("band", "value").alias("bucket"))
+    signed = texts.mapInPandas(sign, "digest string, chars long, bands array<long>").where("bands is not null")
+    signed.groupBy("digest").agg(F.first("chars").alias("chars"), F.first("bands").alias("bands")).write.parquet(f"{scratch}/signed")
+    signed = spark.read.parquet(f"{scratch}/signed")
+    buckets = signed.select("digest", "chars", F.posexplode("bands").alias("band", "value")).select(
+        "digest", "chars", F.struct("band", "value").alias("bucket")
+    )
 
     met = buckets.groupBy("bucket").agg(F.min("digest").alias("least"), F.max("digest").alias("greatest")).where("least != greatest")
     first = buckets.join(met, "bucket").select("digest", F.explode(F.array("least", "greatest")).alias("b")).where("digest != b")
@@ -200,22 +287,17 @@ def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataF
     links = spark.read.parquet(f"{scratch}/links-1")
     labels = connected_components(links, f"{scratch}/components-1").withColumnRenamed("node", "digest")
 
-    compared = spark.read.parquet(f"{scratch}/pairs-1")
-    for step in (2, 3):
-        labelled = buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
-        if step == 2:
-            labelled = labelled.groupBy("bucket", "label").agg(F.min("digest").alias("digest"))
-        _pairs(labelled).join(compared, ["a", "b"], "left_anti").write.parquet(f"{scratch}/pairs-{step}")
-        pairs = spark.read.parquet(f"{scratch}/pairs-{step}")
-        compared = compared.unionByName(pairs)
-        if pairs.isEmpty():
-            continue
-        _similar(pairs, texts).write.parquet(f"{scratch}/links-{step}")
-        further = spark.read.parquet(f"{scratch}/links-{step}")
-        if not further.isEmpty():
-            links = links.unionByName(further)
-            labels = connected_components(links, f"{scratch}/components-{step}").withColumnRenamed("node", "digest")
-    return labels
+    labelled = buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+    _blocks(labelled).write.parquet(f"{scratch}/blocks")
+    blocks = spark.read.parquet(f"{scratch}/blocks")
+    if blocks.isEmpty():
+        return labels
+    needed = texts.join(_listed(blocks.select("digest").distinct()), "digest").dropDuplicates(["digest"]).join(signed.select("digest", "bands"), "digest")
+    _links_in_blocks(blocks.join(needed, "digest").select("*", "bucket.band")).write.parquet(f"{scratch}/links-2")
+    further = spark.read.parquet(f"{scratch}/links-2")
+    if further.isEmpty():
+        return labels
+    return connected_components(links.unionByName(further), f"{scratch}/components-2").withColumnRenamed("node", "digest")
 
 
 def document_classes(docs: DataFrame, scratch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -95,12 +95,54 @@ def test_near_copies_are_found_among_texts_just_below_the_limit(spark, tmp_path)
     assert {r["doc_id"]: r["class_id"] for r in got} == {k: k // 2 * 2 for k in range(80)}
 
 
-def test_every_pair_of_a_mixed_bucket_is_compared(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+@pytest.mark.parametrize("size", [4, 1000])
+def test_every_pair_of_a_mixed_bucket_meets_once(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK", size)
     label = {f"t{k:02d}": "big" if k < 12 else f"c{k // 2}" for k in range(25)}
-    buckets = spark.createDataFrame([(1, c, d) for d, c in label.items()] + [(2, "big", "t00"), (2, "big", "t01")], "bucket long, label string, digest string")
-    got = near_duplicates._pairs(buckets).collect()
-    assert sorted((r["a"], r["b"]) for r in got) == sorted((a, b) for a in label for b in label if b < a and label[a] != label[b])
+    buckets = spark.createDataFrame([(1, c, d, 9) for d, c in label.items()] + [(2, "big", "t00", 9), (2, "big", "t01", 9)], "bucket long, label string, digest string, chars long")
+    blocks = {}
+    for r in near_duplicates._blocks(buckets).collect():
+        blocks.setdefault((r["row"], r["column"]), []).append(r)
+    met = []
+    for (row, column), texts in blocks.items():
+        assert len({r["digest"] for r in texts}) == len(texts)
+        for a in (r for r in texts if r["guest"] == column):
+            met += [(a["digest"], b["digest"]) for b in texts if b["home"] == row and (b["guest"] < 0 or b["digest"] < a["digest"]) and a["label"] != b["label"]]
+    assert sorted(tuple(sorted(pair)) for pair in met) == sorted((a, b) for a in label for b in label if a < b and label[a] != label[b])
+
+
+def test_classes_equal_those_of_comparing_every_two_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    draw = random.Random(12)
+    texts = []
+    for _ in range(12):
+        base = prose(draw, 120).split()
+        for _ in range(draw.choice([2, 8, 25])):
+            words = list(base)
+            for _ in range(draw.randrange(6)):
+                words[draw.randrange(120)] = draw.choice(WORDS)
+            texts.append(" ".join(words))
+    bags, parent = [near_duplicates.shingle_bag(t) for t in texts], list(range(len(texts)))
+
+    def root(k):
+        return k if parent[k] == k else root(parent[k])
+
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_duplicates.similarity(bags[a], bags[b]) >= near_duplicates.SIMILAR:
+                parent[max(root(a), root(b))] = min(root(a), root(b))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.document_classes(docs, str(tmp_path / "c")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {k: root(k) for k in range(len(texts))}
+
+
+def test_texts_without_spaces_have_near_copies(spark, tmp_path):
+    draw = random.Random(3)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(1500))
+    texts = [text, text[:700] + "一" + text[701:], text[::-1], "x" * 1_000_000, "x" * 1_000_000 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.document_classes(docs, str(tmp_path / "c")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
 
 
 def test_items_are_found_whole_inside_long_documents(spark, tmp_path):
