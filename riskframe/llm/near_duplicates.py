@@ -281,13 +281,15 @@ def text_classes(docs: DataFrame, scratch: str, text_col: str = "text") -> DataF
     )
 
     met = buckets.groupBy("bucket").agg(F.min("digest").alias("least"), F.max("digest").alias("greatest")).where("least != greatest")
-    first = buckets.join(met, "bucket").select("digest", F.explode(F.array("least", "greatest")).alias("b")).where("digest != b")
+    buckets.join(met, "bucket").write.parquet(f"{scratch}/shared")
+    shared = spark.read.parquet(f"{scratch}/shared")
+    first = shared.select("digest", F.explode(F.array("least", "greatest")).alias("b")).where("digest != b")
     first.select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct().write.parquet(f"{scratch}/pairs-1")
     _similar(spark.read.parquet(f"{scratch}/pairs-1"), texts).write.parquet(f"{scratch}/links-1")
     links = spark.read.parquet(f"{scratch}/links-1")
     labels = connected_components(links, f"{scratch}/components-1").withColumnRenamed("node", "digest")
 
-    labelled = buckets.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+    labelled = shared.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
     _blocks(labelled).write.parquet(f"{scratch}/blocks")
     blocks = spark.read.parquet(f"{scratch}/blocks")
     if blocks.isEmpty():
