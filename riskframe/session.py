@@ -44,6 +44,12 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, dict]:
     return path, {}
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table stands at ``path`` whole, as its writer marks it."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 _SHIPPED: set = set()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import ValidationError
 from riskframe.functions.time import parse_event_time
-from riskframe.operators import evaluation, features, scoring, segments
+from riskframe.operators import cluster_metrics, evaluation, features, scoring, segments
 from riskframe.plans.reports import validation_report
 from riskframe.sources.ledger import typed_ledger
 
@@ -31,6 +31,50 @@ def test_extra_keys_may_repeat(spark):
     assert got == [None, "malformed_json", "malformed_json", "missing_features", "malformed_json", "malformed_json", "missing_features"]
 
 
+@pytest.mark.parametrize("body, reason", [
+    ("{'features': {'amount': 1, 'value': 1, 'recency_days': 1, 'frequency': 1, 'monetary_total': 1}}", "malformed_json"),
+    ('{"features": {"amount": {"x": 1, "x": 2}, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "not_numeric"),
+    ('{"features": {"amount": [1], "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "not_numeric"),
+    ('{"features": {"amount": 1e999, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "not_numeric"),
+    ('{"features": {"amount": NaN, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "malformed_json"),
+    ('{"features": {"amount": null, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "missing_field"),
+    ('{"features": {"amount": true, "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "not_numeric"),
+    ('{"features": {"amount": "", "value": 1, "recency_days": 1, "frequency": 1, "monetary_total": 1}}', "not_numeric"),
+    ('{"features": {"amount": "1.5", "value": 1e3, "recency_days": 1, "frequency": 1, "monetary_total": 1}} ', None),
+])
+def test_request_bodies_are_strict_json(spark, body, reason):
+    assert scoring.validate_requests(spark.createDataFrame([(1, body)], "request_id long, body string")).first()["reason"] == reason
+
+
+def test_tiny_scores_spread_over_many_ranges(spark):
+    rng = np.random.default_rng(3)
+    score, label = rng.random(4000) * 1e-5, rng.integers(0, 2, 4000)
+    score[:3], score[3:900] = (0.5, float("inf"), 0.9), 3e-6
+    rows = spark.createDataFrame([(1, "m", int(y), float(s)) for s, y in zip(score, label)], "run_id long, model_name string, label int, score double")
+    assert len(evaluation._score_ranges(rows)) > 500
+    hit, miss = score[label == 1], score[label == 0]
+    area = np.mean((hit[:, None] > miss) + (hit[:, None] == miss) / 2)
+    assert abs(evaluation.roc_auc(rows).first()["roc_auc"] - area) < 1e-12
+
+
+def test_silhouette_meets_every_two_points_once(spark, monkeypatch):
+    monkeypatch.setattr(cluster_metrics, "SMALL_BLOCK", 40)
+    rng = np.random.default_rng(8)
+    points, cluster = rng.normal(size=(301, 3)), np.append(rng.integers(0, 3, 300), 7)
+    df = spark.createDataFrame([(f"a{k}", int(c), *map(float, p)) for k, (c, p) in enumerate(zip(cluster, points))], ["account_id", "cluster", *segments.SCALED])
+    far, each = np.sqrt(((points[:, None] - points) ** 2).sum(-1)), []
+    for k, c in enumerate(cluster):
+        own = far[k, cluster == c].sum() / max(1, (cluster == c).sum() - 1)
+        near = min(far[k, cluster == o].mean() for o in set(cluster) - {c})
+        each.append((near - own) / max(near, own) if (cluster == c).sum() > 1 else 0)
+    assert abs(cluster_metrics.silhouette(df).first()[0] - np.mean(each)) < 1e-9
+
+
+def test_silhouette_copies_each_point_to_few_blocks():
+    copies = [cluster_metrics._blocks(n, 1000) for n in (100_000, 1_000_000)]
+    assert copies[0] <= 45 and copies[1] <= 45
+
+
 def test_levels_that_differ_in_case_get_columns_of_their_own(spark, tmp_path):
     df = spark.createDataFrame([("AIR",), ("air",), ("bus",), (None,)], "c string")
     out = features.OneHot(["c"], drop_first=False).fit(df).transform(df)
