@@ -42,8 +42,12 @@ def byte_alphabet() -> list[str]:
     return [stands[b] for b in range(256)]
 
 
+LONG_KEY = 60
+"""Longer pieces and chunks are encoded each time, so that the kept ones take little memory."""
+
+
 class _Cache(dict):
-    """Computes missing values, and starts anew when full."""
+    """Computes missing values, keeps those of short keys, and starts anew when full."""
 
     def __init__(self, compute: Callable, most: int):
         super().__init__()
@@ -51,9 +55,10 @@ class _Cache(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = value
+        if len(key) <= LONG_KEY:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 

@@ -30,13 +30,16 @@ _WORD = re.compile(r"[A-Za-z]{4,}")
 _CREDENTIAL = re.compile(
     r"token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|bearer|credential", re.IGNORECASE
 )
-_GIVEN = re.compile(r"[=:]\s*[\"'`]?(?=([^\s\"'`,;&<>(){}\[\]]{8,}))")
+_GIVES = re.compile(r"(?<=[\w.\-\"'\s])[=:]\s*[\"'`]?")
+_VALUE = re.compile(r"[^\s\"'`,;&<>(){}\[\]]{8,}")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HARMLESS = frozenset("sha md checksum commit digest uuid guid revision example sample dummy placeholder hash order phone card".split())
 _ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
 _NAMED = re.compile(r"(?:^|[^A-Za-z])([A-Za-z][\w.\-]*)[\"']?\s*[=:]\s*[\"'`]?$")
 _TOLD = re.compile(r"(?:^|[\s(\"'`])([A-Za-z]+\d*)\s+[\"'`(]?$")
 _TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?\b", re.IGNORECASE)
+SHORT_VALUE = 8
+"""Least characters of a value given to a credential's name."""
 BEFORE = 60
 """Characters in front of a candidate that count as its neighbourhood."""
 
@@ -50,14 +53,29 @@ def _is_harmless(text: str) -> bool:
 
 
 def _spans(text: str) -> list[tuple[int, int]]:
-    """Where the long runs stand, and the shorter values given to a credential's name."""
-    spans = [match.span() for match in _CANDIDATE.finditer(text)]
-    for match in _GIVEN.finditer(text):
-        start, end = match.span(1)
+    """Where the long runs stand, and the shorter values given to a credential's name.
+
+    Runs, values and the marks in front of values are walked through side by side, each once.
+    """
+    runs = [match.span() for match in _CANDIDATE.finditer(text)]
+    given, values, value, next_run = [], _VALUE.finditer(text), (0, 0), 0
+    for match in _GIVES.finditer(text):
+        start = match.end()
+        while value and value[1] <= start:
+            value = next((found.span() for found in values), None)
+        if not value:
+            break
+        end = value[1]
+        if start < value[0] or end - start < SHORT_VALUE or given and start < given[-1][1]:
+            continue
+        while next_run < len(runs) and runs[next_run][1] <= start:
+            next_run += 1
+        if next_run < len(runs) and runs[next_run][0] < end:
+            continue
         named = _NAMED.search(text[max(0, start - BEFORE) : start])
-        if named and _CREDENTIAL.search(named[1]) and not any(start < e and s < end for s, e in spans):
-            spans.append((start, end))
-    return sorted(spans)
+        if named and _CREDENTIAL.search(named[1]):
+            given.append((start, end))
+    return sorted(runs + given)
 
 
 def find_candidates(text: str | None, path: str | None = None) -> list[dict]:

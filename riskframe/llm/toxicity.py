@@ -28,8 +28,8 @@ LEAST_DOCS = 3
 LEAST_CONTRAST = 5.0
 """Standard errors by which a term's share of toxic and other documents must differ, so that rare words are not learned by heart."""
 STEPS = 80
-KNOWN_CHUNKS = 500_000
-"""Most chunks of text whose terms a worker keeps."""
+KNOWN_CHARS = 20_000_000
+"""Characters of the chunks of text whose terms a worker keeps."""
 
 _TERM = re.compile(r"[^\W_]+")
 
@@ -179,17 +179,19 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, text_col: str = "t
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model, known = shared.value, {}
+        model, known, held = shared.value, {}, 0
         positions = model.positions()
         for batch in batches:
             rows = []
             for text in batch:
                 chunks = set((text or "").split())
-                if len(known) > KNOWN_CHUNKS:
+                if held > KNOWN_CHARS:
                     known.clear()
+                    held = 0
                 for chunk in chunks:
                     if chunk not in known:
                         known[chunk] = tuple(positions[b] for b in buckets(chunk) if b in positions)
+                        held += len(chunk)
                 rows.append([0, *set(chain.from_iterable(map(known.__getitem__, chunks)))])
             yield pd.Series(model.score(rows))
 

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -219,6 +220,13 @@ def test_names_settle_what_a_value_is(text, value, label):
     assert (text[found["start"] :][: int(found["length"])], found["label"]) == (value, label)
 
 
+@pytest.mark.parametrize("text", ["=" * 1_000_000, "a=" * 100_000, "token=" * 100_000, "x" * 1_000_000, "token = abcdefg1 " * 10_000])
+def test_long_odd_texts_are_scanned_once(text):
+    start = time.process_time()
+    secret_scan.find_candidates(text)
+    assert time.process_time() - start < 5
+
+
 def test_short_words_are_no_candidates_without_a_credentials_name():
     assert not secret_scan.find_candidates("author: Katherine7 secretary=Margaret1 colour: turquoise9")
 
