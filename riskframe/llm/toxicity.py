@@ -28,6 +28,8 @@ LEAST_DOCS = 3
 LEAST_CONTRAST = 5.0
 """Standard errors by which a term's share of toxic and other documents must differ, so that rare words are not learned by heart."""
 STEPS = 80
+UNKNOWN = -5.0
+"""The constant of a model that had nothing to learn from."""
 KNOWN_CHARS = 20_000_000
 """Characters of the chunks of text whose terms a worker keeps."""
 
@@ -143,7 +145,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, usable: Column | str | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> FactorizationMachine:
     """Fit on up to ``FIT_DOCS`` labelled documents of each class, weighted back to the share of their class.
 
-    ``usable`` is a condition on ``labels`` for rows to learn from.  Without labels, all texts score alike.
+    ``usable`` is a condition on ``labels`` for rows to learn from.  Without labels nothing
+    is known to be toxic, and all texts score alike and low.
     """
     marked = labels if usable is None else labels.where(usable)
     marked = marked.select(marked[id_col].alias("id"), marked[label_col].cast("int").alias("label"))
@@ -162,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | str | None = None
     found["terms"] = [np.frombuffer(t, "<u4") for t in found["terms"]]  # four bytes a term, as FIT_DOCS may be long texts
     found = found[unlike(found["terms"].tolist())]
     if found.empty:
-        return FactorizationMachine(np.zeros(0, np.int64), np.zeros(1), np.zeros((1, FACTORS)))
+        return FactorizationMachine(np.zeros(0, np.int64), np.array([UNKNOWN]), np.zeros((1, FACTORS)))
     label = found["label"].to_numpy()
     importance = np.where(label == 1, sizes.get(1, 0) / max(1, label.sum()), sizes.get(0, 0) / max(1, (1 - label).sum()))
     return FactorizationMachine.fit(found["terms"].tolist(), label, importance)
