@@ -8,6 +8,10 @@ null, the row stays), NaN amounts and values become null, text columns untouched
 
 from __future__ import annotations
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,6 +123,17 @@ def coerce_ledger(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def _plain_path(uri: str) -> str:
+    """A file's path as Spark reads it: decoded, and with no character taken for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+
+
+def _text_columns(header: str) -> T.StructType:
+    """The columns that a header line names."""
+    names = next(csv.reader([header.lstrip("\ufeff")]), [])
+    return T.StructType([T.StructField(name or f"_c{k}", T.StringType()) for k, name in enumerate(names)])
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV files, whatever order each has its columns in; empty text becomes null.
 
@@ -133,7 +148,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     headers = lines.where("start = 0").groupBy("file").agg(F.min_by("header", "at").alias("header"))
     groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
     options = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
-    parts = [spark.read.options(**options).csv(r["files"]) for r in groups]
+    parts = [spark.read.options(**options).schema(_text_columns(r["header"])).csv([_plain_path(uri) for uri in r["files"]]) for r in groups]
     if not parts:
         return spark.createDataFrame([], T.StructType())
     whole = parts[0]

@@ -102,6 +102,12 @@ def test_csv_columns_follow_the_header(spark, tmp_path):
     assert (got["transaction_id"], got["account_id"], got["amount"]) == ("t1", "a1", 5.5)
 
 
+def test_csv_folders_may_have_any_name(spark, tmp_path):
+    rows = spark.createDataFrame([("a1", "t1", "5.5")], "account_id string, transaction_id string, amount string")
+    rows.write.option("header", True).csv(str(tmp_path / "my ledger+1 %41 {x} [2]" / "day*"))
+    assert typed_ledger(spark, str(tmp_path / "my ledger*" / "day*"), "csv").first()["transaction_id"] == "t1"
+
+
 def test_csv_files_with_their_own_column_order(spark, tmp_path):
     texts = [" a, b ", 'say "x"', "back\\slash", "two\nlines", None]
     rows = spark.createDataFrame([(f"t{k}", t, f"{k}.5") for k, t in enumerate(texts)], "transaction_id string, provider_id string, amount string")
