@@ -3,15 +3,15 @@
 Blocks of an article share their path of tags from the root, and so do the entries of a menu.
 For every path of a page the mean text length and the mean punctuation of its blocks are taken,
 so a short sentence of the article counts as much as its long neighbours.  Both series are
-smoothed along the page and fused; blocks above the page's threshold mark where the content
+smoothed along the page and fused; the paths above the page's threshold mark where the content
 lies, and the element around them gives the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import numpy as np
@@ -24,7 +24,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?P<end>>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -56,16 +56,16 @@ THRESHOLD = 0.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "aside", "doubtful")
+    __slots__ = ("tag", "parent", "order", "path", "in_article", "aside", "doubtful", "nearest")
 
-    def __init__(self, tag: str, parent: _Element | None, names: str = ""):
-        self.tag, self.parent = tag, parent
-        self.path = f"{parent.path if parent else ''}/{tag}.{names}"
-        inside = parent.aside if parent else False
-        in_article = tag == "header" and any(e.tag in MAIN for e in above(parent))
+    def __init__(self, tag: str, parent: _Element | None, order: int, path: int, names: str = ""):
+        self.tag, self.parent, self.order, self.path = tag, parent, order, path
+        around = parent.in_article if parent else False
         words = set(re.split(r"[^a-z]+", names))
-        self.aside = inside or (tag in ASIDE and not in_article)
+        self.in_article = around or tag in MAIN
+        self.aside = bool(parent and parent.aside) or (tag in ASIDE and not (tag == "header" and around))
         self.doubtful = tag == "form" or (tag not in ("html", "body") and bool(words & ASIDE_WORDS))
+        self.nearest = self if tag in MAIN or self.doubtful else parent and parent.nearest
 
 
 def above(element: _Element | None) -> Iterator[_Element]:
@@ -75,104 +75,137 @@ def above(element: _Element | None) -> Iterator[_Element]:
         element = element.parent
 
 
-def _blocks(html: str) -> Iterator[tuple[_Element, str]]:
-    """Every piece of text that no block element interrupts, with the element it stands in."""
-    element, text, at = _Element("", None), [], 0
-    for found in _MARKUP.finditer(html):
-        text.append(html[at : found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
-        if not tag or tag in INLINE:
-            if tag in ("br", "img"):
-                text.append(" ")
-            continue
-        yield element, "".join(text)
-        text = []
-        if found["close"]:
-            opened = next((e for e in above(element) if e.tag == tag), None)
-            element = opened.parent if opened else element
-        elif tag not in VOID:
-            ended = CLOSED_BY.get(tag, "").split()
-            if element.tag == "p" or element.tag in ended:
-                element = element.parent
-                if element.tag in ended:
+class _Page:
+    """A page's elements, each after the one around it, and its pieces of text.
+
+    A piece is text that no block element interrupts, with the element it stands in.  What an
+    element holds, or inherits from those around it, is found in one pass over the elements, so
+    the time grows with the page's length however deep its elements nest.
+    """
+
+    def __init__(self, html: str):
+        self.elements: list[_Element] = []
+        self.pieces: list[tuple[_Element, str]] = []
+        self._paths: dict[tuple, int] = {}
+        opened: Counter[str] = Counter()
+        element, text, at = self._open("", None), [], 0
+        for found in _MARKUP.finditer(html):
+            tag = (found["tag"] or "").lower()
+            if tag and not found["end"]:  # the page ends before the tag does: it is text
+                break
+            text.append(html[at : found.start()])
+            at = found.end()
+            if not tag or tag in INLINE:
+                if tag in ("br", "img"):
+                    text.append(" ")
+                continue
+            self.pieces.append((element, "".join(text)))
+            text = []
+            if found["close"]:
+                while opened[tag]:
+                    opened[element.tag] -= 1
+                    done, element = element.tag == tag, element.parent
+                    if done:
+                        break
+            elif tag not in VOID:
+                ended = CLOSED_BY.get(tag, "").split()
+                if element.tag == "p" or element.tag in ended:
+                    opened[element.tag] -= 1
                     element = element.parent
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found["attributes"])).lower()
-            element = _Element(tag, element, names)
-    text.append(html[at:])
-    yield element, "".join(text)
-
-
-def _without_asides(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+                    if element.tag in ended:
+                        opened[element.tag] -= 1
+                        element = element.parent
+                names = " ".join(a or b or c for a, b, c in _NAMES.findall(found["attributes"])).lower()
+                element = self._open(tag, element, names)
+                opened[tag] += 1
+        text.append(html[at:])
+        self.pieces.append((element, "".join(text)))
+
+    def _open(self, tag: str, parent: _Element | None, names: str = "") -> _Element:
+        path = self._paths.setdefault((parent and parent.path, tag, names), len(self._paths))
+        self.elements.append(_Element(tag, parent, len(self.elements), path, names))
+        return self.elements[-1]
+
+    def held(self, blocks: list[tuple[_Element, str]]) -> list[int]:
+        """Characters of the blocks inside each element."""
+        sizes = [0] * len(self.elements)
+        for element, text in blocks:
+            sizes[element.order] += len(text)
+        for element in reversed(self.elements[1:]):
+            sizes[element.parent.order] += sizes[element.order]
+        return sizes
+
+    def inherited(self, own: Callable[[_Element], bool | None], outermost: bool) -> list[bool]:
+        """For each element what ``own`` says, or, where that is None, what holds for the one around it."""
+        state: list[bool] = []
+        for element in self.elements:
+            said = own(element)
+            state.append(said if said is not None else state[element.parent.order] if element.parent else outermost)
+        return state
+
+
+def _without_asides(page: _Page, blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
     """The blocks outside forms and elements named like an aside; those around the article or most of the text are none."""
-    held: dict[_Element, int] = defaultdict(int)
     articles: dict[_Element, int] = defaultdict(int)
     for element, text in blocks:
-        for e in above(element):
-            held[e] += len(text)
-        nearest = next((e for e in above(element) if e.tag in MAIN or e.doubtful), None)
-        if nearest and nearest.tag in MAIN:
-            articles[nearest] += len(text)
-    total = sum(len(text) for _, text in blocks)
-    content = {e for e, n in held.items() if n >= MOST * total}
-    if articles:
-        content.update(above(max(articles, key=articles.__getitem__)))
-    return [(element, text) for element, text in blocks if not any(e.doubtful and e not in content for e in above(element))]
+        if element.nearest and element.nearest.tag in MAIN:
+            articles[element.nearest] += len(text)
+    held = page.held(blocks)
+    around = set(above(max(articles, key=articles.__getitem__))) if articles else set()
+    dropped = page.inherited(lambda e: True if e.doubtful and held[e.order] < MOST * held[0] and e not in around else None, False)
+    return [(element, text) for element, text in blocks if not dropped[element.order]]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; '' for null, empty and text-free pages."""
-    blocks = []
-    for element, raw in _blocks(html or ""):
+    page, blocks = _Page(html or ""), []
+    for element, raw in page.pieces:
         if not element.aside and (text := _SPACE.sub(" ", unescape(raw)).strip()):
             blocks.append((element, text))
-    blocks = _without_asides(blocks)
+    blocks = _without_asides(page, blocks)
     if not blocks:
         return ""
 
-    by_path = defaultdict(list)
-    for k, (element, _) in enumerate(blocks):
-        by_path[element.path].append(k)
-    ratios = np.zeros((2, len(blocks)))
-    for members in by_path.values():
-        ratios[0, members] = np.mean([len(blocks[k][1]) for k in members])
-        ratios[1, members] = np.mean([len(_PUNCTUATION.findall(blocks[k][1])) for k in members])
+    sizes = np.array([(len(text), len(_PUNCTUATION.findall(text))) for _, text in blocks], dtype=float).T
+    _, path = np.unique([element.path for element, _ in blocks], return_inverse=True)
+
+    def by_path(values: np.ndarray) -> np.ndarray:
+        return (np.bincount(path, weights=values) / np.bincount(path))[path]
+
+    ratios = [by_path(size) for size in sizes]
     smooth = np.array([np.convolve(np.pad(r, 1, mode="edge"), SPREAD, mode="valid") for r in ratios])
     fused = (smooth / np.maximum(smooth.mean(axis=1, keepdims=True), 1e-9)).mean(axis=0)
+    fused = by_path(fused)  # a menu's entry beside the article counts as its menu
     content = [blocks[k] for k in np.flatnonzero(fused >= THRESHOLD * fused.mean())]
 
-    root = _content_root(content)
-    marked = {id(e) for element, _ in content for e in above(element)}
-    return "\n".join(text for element, text in blocks if _belongs(element, root, marked))
+    root = _content_root(page, content)
+    marked = page.held(content)
+
+    def belongs(e: _Element) -> bool | None:
+        """Whether text there lies in the root, and in no group of elements there without marked text."""
+        if e is root:
+            return True
+        return False if e.tag in GROUPING and not marked[e.order] and root.tag not in MAIN else None
 
+    kept = page.inherited(belongs, False)
+    return "\n".join(text for element, text in blocks if kept[element.order])
 
-def _content_root(content: list[tuple[_Element, str]]) -> _Element:
+
+def _content_root(page: _Page, content: list[tuple[_Element, str]]) -> _Element:
     """The innermost element that holds all marked text, or the article or main element around it."""
-    held: dict[int, int] = defaultdict(int)
-    for element, text in content:
-        for e in above(element):
-            held[id(e)] += len(text)
     longest = max(content, key=lambda block: len(block[1]))[0]
     around = [e for e in above(longest) if e.tag in MAIN]
     if around:
         return around[-1]
-    total = sum(len(text) for _, text in content)
-    outwards = list(above(longest.parent or longest))
-    return next((e for e in outwards if held[id(e)] >= total), outwards[-1])
-
-
-def _belongs(element: _Element, root: _Element, marked: set[int]) -> bool:
-    """Whether a block lies in the root, and in no group of elements there without marked text."""
-    for e in above(element):
-        if e is root:
-            return True
-        if e.tag in GROUPING and id(e) not in marked and root.tag not in MAIN:
-            return False
-    return False
+    held = page.held(content)
+    return next(e for e in above(longest.parent or longest) if held[e.order] == held[0])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per page: ``id_col``, ``url_col``, ``text`` and ``n_chars``, its code points."""
+    """One row per page: ``id_col``, ``url_col``, ``text`` and ``n_chars``, its code points.
+
+    Null keys and repeated rows stay as they are, each with its text; other columns are ignored.
+    """
     ship_package(pages.sparkSession)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

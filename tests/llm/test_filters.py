@@ -268,6 +268,30 @@ def test_articles_inside_elements_named_like_asides_are_kept(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    "<div>a" * 100_000, "<div>" * 50_000 + "</p>" * 50_000 + "a", "<div class=sidebar>a, b" * 50_000, "<a " * 300_000, '<a ="' * 200_000,
+])
+def test_deep_and_broken_pages_take_time_by_their_length(html):
+    start = time.process_time()
+    html_text.main_text(html)
+    assert time.process_time() - start < 5
+
+
+def test_articles_are_found_by_their_ratios_without_any_names(spark):
+    draw = random.Random(3)
+    rows, wanted = [], {}
+    for k in range(60):
+        paragraphs = [", ".join(prose(draw, 12) for _ in range(3)) + "." for _ in range(draw.randint(3, 9))]
+        menu = "".join(f"<li><a href=x>{prose(draw, 1)}</a></li>" for _ in range(12))
+        rows.append((k, "u", f"<div><ul>{menu}</ul></div><div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div><div><ul>{menu}</ul></div>", 1))
+        wanted[k] = "\n".join(paragraphs)
+    pages = spark.createDataFrame([*rows, (None, None, None, 1), (5, "u", "", 1)], "page_id long, url string, html string, text int")
+    found = html_text.extract_text(pages).collect()
+    assert len(found) == 62 and all(r["n_chars"] == len(r["text"]) for r in found)
+    assert sum(r["text"] == wanted.get(r["page_id"]) for r in found) == 60
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_urls_follow_rules_then_the_models(spark, tmp_path):
     good = [f"https://www.site{k}.example.net/news/{k}" for k in range(60)]
     bad = [f"http://casino-{k}.example.net/win" for k in range(20)]
