@@ -240,6 +240,30 @@ def test_quality_is_learnt_from_few_labels(spark, tmp_path):
     assert np.mean([r["kept"] == (r["doc_id"] % 3 > 0) for r in scored]) > 0.98
 
 
+def test_views_teach_each_other_what_few_labels_do_not(spark, tmp_path):
+    """Only few sources have labels; of the others the text view tells which are bad, so their clean-looking texts go too."""
+    draw = random.Random(8)
+    rows = []
+    for k in range(3000):
+        source = k % 30
+        spoilt = source % 3 == 0 and draw.random() < 0.9
+        rows.append((k, " ".join(["$#@"] * 80) if spoilt else prose(draw, 80), None, f"s{source}", 0))
+    odd = [(None, None, None, None, 0), (5000, "", "en", "s1", 0), (7, rows[7][1], None, "s7", 0)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, score int")
+    labels = [(k, int(k % 3 > 0)) for k in range(3000) if k % 30 < 6] + [(7, None), (None, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    scored = quality_classifier.score_documents(docs, labels, str(tmp_path / "s")).collect()
+    assert len(scored) == 3003 and all(0 <= r["score"] <= 1 for r in scored)
+    looks_clean = {k for k, text, *_ in rows if k % 30 >= 6 and k % 3 == 0 and text[0] == "w"}
+    assert len(looks_clean) > 50
+    assert np.mean([not r["kept"] for r in scored if r["doc_id"] in looks_clean]) > 0.9
+    assert np.mean([r["kept"] for r in scored if r["doc_id"] is not None and r["doc_id"] < 3000 and r["doc_id"] % 3]) > 0.99
+
+    unlabelled = quality_classifier.score_documents(docs, labels.limit(0), str(tmp_path / "n")).collect()
+    assert len(unlabelled) == 3003 and all(r["kept"] for r in unlabelled)
+    assert quality_classifier.score_documents(docs.limit(0), labels, str(tmp_path / "e")).count() == 0
+
+
 PAGE = """<html><head><title>x</title><script>var t="</p>";</script></head><body><header><h1>Site</h1></header><div id="menu"><a href=a>Home</a></div>
 <div class="content"><h2>Head</h2><p>Fish &amp; chips, are good. They, too, <i>are</i>
  fine; really!</p><ul><li>One<li>Two</ul><p>Ok.</p></div><div class="sidebar"><p>Buy this, it is good, very good, really.</p></div>
