@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.stats import exact_quantile_values
+
 ORDER = 5
 """Characters in the longest run that is counted."""
 ACCEPTED_LOSS = 0.001
@@ -33,6 +35,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_rest(url: Column) -> Column:
+    """Everything after the host, with query and fragment; '' without a host."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest rule, written ``host/path``, that covers the host or a parent of it and starts the path; else null."""
 
@@ -105,15 +112,16 @@ def judge_urls(
 
     ``rules`` maps ``host/path`` to allow or block and comes first.  ``label`` says for each page
     whether its URL is known to be rejected (null: unknown); without it, ``has_rejected_term``
-    does.  Digits count as one character, and equal lines are scored once.  A URL without a host
-    scores 0 and is allowed.  ``scratch`` is a new folder all executors reach.
+    does.  The models see whole URLs after the scheme; digits count as one character, and equal
+    lines are scored once.  A URL without a host scores 0 and is allowed.  Repeated rows each get
+    a row, an empty table gives none, and other columns are ignored.  ``scratch`` is a new folder all executors reach.
     """
     spark = pages.sparkSession
     host, path = url_host(pages[url_col]), url_path(pages[url_col])
     parts = pages.select(
         pages[id_col].alias("id"), host.alias("host"), path.alias("path"),
         (has_rejected_term(host) if label is None else label).alias("rejected"),
-        F.when(host != "", F.concat(F.lit("^"), F.regexp_replace(F.lower(F.concat(host, path)), r"\d+", "0"), F.lit("$"))).alias("line"),
+        F.when(host != "", F.concat(F.lit("^"), F.regexp_replace(F.lower(F.concat(host, url_rest(pages[url_col]))), r"\d+", "0"), F.lit("$"))).alias("line"),
     )
     parts.where("line is not null").groupBy("line").agg(
         F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected")
@@ -122,8 +130,10 @@ def judge_urls(
     train_ratio(lines, scratch).write.parquet(f"{scratch}/ratios")
     score_lines(lines, spark.read.parquet(f"{scratch}/ratios")).join(lines, "line").write.parquet(f"{scratch}/scores")
     scores = spark.read.parquet(f"{scratch}/scores")
-    limit = scores.where("accepted > 0").agg(F.expr(f"percentile(score, {1 - ACCEPTED_LOSS}, accepted)")).first()[0]
-    judged = parts.join(scores.select("line", "score"), "line", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    parts.join(scores.select("line", "score"), "line", "left").withColumn("score", F.coalesce("score", F.lit(0.0))).write.parquet(f"{scratch}/judged")
+    judged = spark.read.parquet(f"{scratch}/judged")
+    accepted = judged.where("line IS NOT NULL AND NOT rejected")
+    limit = exact_quantile_values(accepted, ["score"], [1 - ACCEPTED_LOSS])["score"][0]
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     blocked = F.col("score") > max(limit or 0.0, 0.0)
     verdict = F.coalesce(

@@ -330,3 +330,53 @@ def test_urls_follow_rules_then_the_models(spark, tmp_path):
     assert (got[82]["host"], got[83]["host"], got[83]["verdict"]) == ("", "", "allow")
     assert (got[84]["rule"], got[84]["verdict"]) == ("com/de/", "allow")
     assert url_filter.judge_urls(pages.limit(0), rules, str(tmp_path / "v")).count() == 0
+
+
+def plain_scores(accepted, rejected, order=5):
+    """Mean log ratio per character of two Witten-Bell models, in plain Python."""
+
+    def model(lines):
+        count, after = collections.Counter(), collections.defaultdict(set)
+        for line in lines:
+            for end in range(1, len(line) + 1):
+                for n in range(1, min(end, order) + 1):
+                    run = line[end - n : end]
+                    count[run] += 1
+                    after[run[:-1], n].add(run[-1])
+        total = collections.Counter()
+        for run, n in count.items():
+            total[run[:-1], len(run)] += n
+
+        def p(run):
+            if not run:
+                return 1 / (len(after["", 1]) + 1)
+            below, kinds, n = p(run[1:]), len(after[run[:-1], len(run)]), total[run[:-1], len(run)]
+            return (count[run] + kinds * below) / (n + kinds) if n + kinds else below
+
+        return p
+
+    good, bad = model(accepted), model(rejected)
+
+    def score(line):
+        ends = range(1, len(line) + 1)
+        return np.mean([np.log(bad(line[max(0, e - order) : e]) / good(line[max(0, e - order) : e])) for e in ends])
+
+    return {line: score(line) for line in {*accepted, *rejected}}
+
+
+def test_url_scores_equal_plain_models_and_labels_decide(spark, tmp_path):
+    draw = random.Random(9)
+    hosts = [("".join(draw.choices("aeiou", k=6)), False) for _ in range(40)] + [("".join(draw.choices("xyzqw", k=6)), True) for _ in range(12)]
+    rows = [(k, f"http://{host}.net/a?{host[:2]}#e", bad, 0) for k, (host, bad) in enumerate(hosts)]
+    rows += [rows[0], (None, rows[1][1], None, 1), (99, "http://zzxqyw.net/" + "x" * 3000, None, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean, score int")
+    got = url_filter.judge_urls(pages, {}, str(tmp_path / "u"), label=pages["bad"]).collect()
+    assert len(got) == len(rows)
+    lines = [("^" + url.removeprefix("http://") + "$", bad) for _, url, bad, _ in rows if bad is not None]
+    want = plain_scores([line for line, bad in lines if not bad], [line for line, bad in lines if bad])
+    for row in got:
+        if row["page_id"] is not None and row["page_id"] < 99:
+            url, bad = rows[row["page_id"]][1:3]
+            assert row["score"] == pytest.approx(want["^" + url.removeprefix("http://") + "$"], abs=1e-9)
+            assert row["verdict"] == ("block" if bad else "allow") or row["score"] == max(s for line, s in want.items() if (line, False) in lines)
+    assert [r["verdict"] for r in got if r["page_id"] == 99] == ["block"]  # no label, but written like the rejected ones
