@@ -41,7 +41,9 @@ def near_pairs(words: DataFrame) -> DataFrame:
     """Every two words one letter apart, once: ``a``, ``n_a``, ``b``, ``n_b``.
 
     What is left of a word keeps its order, since one changed letter doesn't move the others;
-    so words of the same letters in another order don't meet.
+    so words of the same letters in another order don't meet.  The signatures take many times the
+    space of the stored words, by whose size Spark would send one side to every executor; so both
+    sides are sorted and merged.
     """
     parts = [LETTERS[k::PARTS] for k in range(PARTS)]
     left = [F.xxhash64(F.lit(k), F.translate("word", one + other, "")) for k, (one, other) in enumerate(combinations(parts, 2))]
@@ -49,7 +51,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     a = signed.select("signature", F.col("word").alias("a"), F.col("n").alias("n_a"))
     b = signed.select("signature", F.col("word").alias("b"), F.col("n").alias("n_b"))
     near = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, (a["signature"] == b["signature"]) & near).select("a", "n_a", "b", "n_b").distinct()
+    return a.join(b.hint("merge"), (a["signature"] == b["signature"]) & near).select("a", "n_a", "b", "n_b").distinct()
 
 
 def variant_forms(words: DataFrame) -> DataFrame:
