@@ -1,7 +1,9 @@
 """Plans and memory of steps that have to hold for tables of any size."""
 
+import datetime as dt
 
 from riskframe.llm import spelling_variants
+from riskframe.operators import customers
 
 
 def plan(df):
@@ -19,3 +21,17 @@ def test_signatures_are_not_collected_on_the_driver(spark, tmp_path):
     pairs = spelling_variants.near_pairs(words)
     assert "Broadcast" not in plan(pairs)
     assert [tuple(r) for r in pairs.collect()] == [("planet", 9, "planets", 50)]
+
+
+def ledger(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"t{k}", "a", day + dt.timedelta(days=k), 5.0, 0, day) for k in range(3)]
+    return spark.createDataFrame(
+        rows, "transaction_id string, account_id string, transaction_start_time timestamp, amount double, fraud_result int, received_at timestamp"
+    )
+
+
+def test_sums_of_hours_are_not_collected_on_the_driver(spark, tmp_path):
+    features = customers.history_features(stored(ledger(spark), tmp_path / "ledger"))
+    assert "Broadcast" not in plan(features)
+    assert sorted(r["monetary_30d"] for r in features.collect()) == [0.0, 5.0, 10.0]
