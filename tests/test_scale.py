@@ -3,7 +3,7 @@
 import datetime as dt
 
 from riskframe.llm import spelling_variants
-from riskframe.operators import customers
+from riskframe.operators import customers, quality
 
 
 def plan(df):
@@ -35,3 +35,10 @@ def test_sums_of_hours_are_not_collected_on_the_driver(spark, tmp_path):
     features = customers.history_features(stored(ledger(spark), tmp_path / "ledger"))
     assert "Broadcast" not in plan(features)
     assert sorted(r["monetary_30d"] for r in features.collect()) == [0.0, 5.0, 10.0]
+
+
+def test_copies_are_counted_after_the_rows_are_dealt_by_key(spark):
+    rows = ledger(spark).unionByName(ledger(spark).limit(1))
+    summary = quality.quality_summary(rows)
+    assert "REPARTITION_BY_COL" in plan(summary)
+    assert summary.first()["surplus_duplicates"] == 1
