@@ -26,10 +26,11 @@ def _rows(df: DataFrame, check: str, subject, metrics: dict, status=None) -> Dat
 
 def validation_report(raw: DataFrame, typed: DataFrame, target: str = "fraud_result",
                       numeric=("amount", "value", "fraud_result"), null_warn_pct: float = 50.0,
-                      corr_threshold: float = 0.7) -> DataFrame:
+                      corr_threshold: float = 0.7, row_key=None) -> DataFrame:
     """Structure, types, missing values, duplicates, IQR outliers, class balance and collinearity.
 
     A failed structure check returns only the structure rows; a missing target column is fatal.
+    Rows that agree in ``row_key`` (default: all columns) are copies.
     """
     if target not in typed.columns:
         raise ValidationError(f"target column {target!r} is missing")
@@ -48,7 +49,7 @@ def validation_report(raw: DataFrame, typed: DataFrame, target: str = "fraud_res
         _rows(quality.missing_values(typed, null_warn_pct), "missing", F.col("column_name"),
               {"null_count": F.col("null_count"), "null_pct": F.col("null_pct")},
               lambda m: F.when((F.lit(m) == "null_pct") & (F.col("null_pct") > null_warn_pct), F.lit("warn")).otherwise(F.lit("ok"))),
-        _rows(quality.duplicate_rows(typed, {"all": typed.columns}), "duplicates", F.lit("table"),
+        _rows(quality.duplicate_rows(typed, {"all": row_key or typed.columns}), "duplicates", F.lit("table"),
               {"duplicate_members": F.col("duplicate_members")}),
         _rows(quality.outliers_iqr(typed, list(numeric)), "outliers_iqr", F.col("column_name"),
               {"outlier_count": F.col("outlier_count"), "outlier_pct": F.col("outlier_pct")}),

@@ -42,3 +42,10 @@ def test_copies_are_counted_after_the_rows_are_dealt_by_key(spark):
     summary = quality.quality_summary(rows)
     assert "REPARTITION_BY_COL" in plan(summary)
     assert summary.first()["surplus_duplicates"] == 1
+
+
+def test_repeated_rows_are_counted_after_they_are_dealt_by_key(spark):
+    rows = ledger(spark).unionByName(ledger(spark).limit(1))
+    found = quality.duplicate_rows(rows, {"all": rows.columns})
+    assert "REPARTITION_BY_COL" in plan(found)
+    assert found.first()["surplus_rows"] == 1
