@@ -1,9 +1,12 @@
 """Plans and memory of steps that have to hold for tables of any size."""
 
 import datetime as dt
+import tracemalloc
+
+import numpy as np
 
 from riskframe.llm import spelling_variants
-from riskframe.operators import customers, quality
+from riskframe.operators import cluster_metrics, customers, quality
 
 
 def plan(df):
@@ -49,3 +52,16 @@ def test_repeated_rows_are_counted_after_they_are_dealt_by_key(spark):
     found = quality.duplicate_rows(rows, {"all": rows.columns})
     assert "REPARTITION_BY_COL" in plan(found)
     assert found.first()["surplus_rows"] == 1
+
+
+def test_distance_sums_need_little_memory_and_are_exact(spark):
+    draw = np.random.default_rng(5)
+    a, b = draw.normal(size=(4000, 3)), draw.normal(size=(3000, 3)) * [1, 1, 300]
+    b[:1000] = a[:1000]
+    every, pair = np.ones((4000, 1)), np.eye(2)[np.arange(3000) % 2]
+    tracemalloc.start()
+    of_a, of_b = cluster_metrics._distance_sums(a, b, every, pair)
+    assert tracemalloc.get_traced_memory()[1] < 4e6
+    tracemalloc.stop()
+    far = np.sqrt(((a[:, None] - b) ** 2).sum(2))
+    assert np.allclose(of_a, far @ pair, rtol=1e-9) and np.allclose(of_b, far.T @ every, rtol=1e-9)
