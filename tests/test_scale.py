@@ -65,3 +65,9 @@ def test_distance_sums_need_little_memory_and_are_exact(spark):
     tracemalloc.stop()
     far = np.sqrt(((a[:, None] - b) ** 2).sum(2))
     assert np.allclose(of_a, far @ pair, rtol=1e-9) and np.allclose(of_b, far.T @ every, rtol=1e-9)
+
+
+def test_equal_points_have_no_distance():
+    points = np.repeat([[0.1, 123.4, -7.7], [3.3, 0.2, 1e4]], 300, axis=0)
+    sums, _ = cluster_metrics._distance_sums(points[:300], points[:300], np.ones((300, 1)), np.ones((300, 1)))
+    assert not sums.any()
