@@ -31,7 +31,8 @@ BLOCK_CHARS = 16_000_000
 """About so many texts or characters of a bucket are compared with as many others at a time."""
 SMALL_LIST = 1_000_000
 """Most texts (about 100 bytes each) listed to every executor; longer lists are joined by a shuffle."""
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
+"""Words whose hashes a worker keeps from task to task: the frequent ones soon come back after it forgets them all."""
 LONG_WORD = 40
 """Longer words are hashed anew each time, so that the known ones take little memory."""
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")

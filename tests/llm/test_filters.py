@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import sys
 import time
 
 import numpy as np
@@ -380,3 +381,15 @@ def test_url_scores_equal_plain_models_and_labels_decide(spark, tmp_path):
             assert row["score"] == pytest.approx(want["^" + url.removeprefix("http://") + "$"], abs=1e-9)
             assert row["verdict"] == ("block" if bad else "allow") or row["score"] == max(s for line, s in want.items() if (line, False) in lines)
     assert [r["verdict"] for r in got if r["page_id"] == 99] == ["block"]  # no label, but written like the rejected ones
+
+
+def test_a_worker_keeps_few_word_hashes(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_known", near_duplicates._WordHashes())
+    texts = [" ".join(f"word{k}" for k in range(start, start + 50_000)) for start in range(0, 400_000, 50_000)]
+    first = near_duplicates.shingle_bag(texts[0])
+    held = []
+    for text in texts:
+        near_duplicates.shingle_bag(text)
+        held.append(sum(map(sys.getsizeof, (near_duplicates._known, *near_duplicates._known, *near_duplicates._known.values()))))
+    assert max(held) < 20_000_000
+    assert all(map(np.array_equal, near_duplicates.shingle_bag(texts[0]), first)), "forgotten words get the same hashes again"
