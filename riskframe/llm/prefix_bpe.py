@@ -9,7 +9,7 @@ not with the number of merges it takes.
 
 from __future__ import annotations
 
-import hashlib
+import gc
 import json
 from collections.abc import Iterator
 
@@ -22,11 +22,11 @@ from riskframe.llm.byte_level import TextEncoder, byte_alphabet
 from riskframe.session import ship_package
 
 KNOWN_PAIRS = 200_000
-"""Most pair tests whose outcome a worker keeps."""
+"""Most pair tests whose outcome a task keeps."""
 KNOWN_CHUNKS = 500_000
-"""Most chunks of text a worker keeps encoded."""
+"""Most chunks of text a task keeps encoded."""
 ROWS_OUT = 1000
-"""Documents whose ids and decoded texts a worker holds at a time."""
+"""Documents whose ids and decoded texts a task holds at a time."""
 
 
 class PrefixBpe:
@@ -52,7 +52,7 @@ class PrefixBpe:
             if len(word) == 1 or self._made_at[token] >= 0:
                 self._endings.add_word(word, token)
         self._endings.make_automaton()
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}  # by one number for both tokens, which takes less memory than a pair
         self._whole: dict[int, bool] = {}
 
     def encode(self, piece: str) -> list[int]:
@@ -72,11 +72,12 @@ class PrefixBpe:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again."""
-        known = self._fits.get((left, right))
+        pair = left * len(self._length) + right
+        known = self._fits.get(pair)
         if known is None:
             if len(self._fits) >= KNOWN_PAIRS:
                 self._fits.clear()
-            known = self._fits[left, right] = self._stay_apart(left, right, len(self._merged))
+            known = self._fits[pair] = self._stay_apart(left, right, len(self._merged))
         return known
 
     def _stands_alone(self, token: int) -> bool:
@@ -123,15 +124,9 @@ class TextDecoder:
         return b"".join(map(self._bytes.__getitem__, numbers)).decode("utf-8", "replace")
 
 
-_coders: dict[str, tuple[TextEncoder, TextDecoder]] = {}
-
-
 def coders(definition: str) -> tuple[TextEncoder, TextDecoder]:
-    """This worker's encoder and decoder, built once per tokenizer."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _coders:
-        _coders[key] = TextEncoder(definition, PrefixBpe(definition).encode, KNOWN_CHUNKS), TextDecoder(definition)
-    return _coders[key]
+    """A new encoder and decoder for a tokenizer."""
+    return TextEncoder(definition, PrefixBpe(definition).encode, KNOWN_CHUNKS), TextDecoder(definition)
 
 
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,6 +149,8 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
                 "ids": ids,
                 "decoded": [decoder.decode(i) for i in ids],
             })
+        del encoder, decoder
+        gc.collect()  # an encoder and its cache hold each other, and the worker has other tasks to come
 
     key = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

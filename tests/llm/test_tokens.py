@@ -1,8 +1,10 @@
 """Encoding and the token store against the tokenizer library itself."""
 
+import gc
 import random
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from riskframe.llm import byte_level, prefix_bpe, token_store
@@ -36,6 +38,16 @@ def test_rows_with_nulls_and_clashing_columns_are_encoded(spark):
     assert prefix_bpe.encode_texts(docs.limit(0), byte_level.tokenizer_text()).count() == 0
 
 
+def test_workers_keep_no_encoder_after_their_task(spark):
+    def alive(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [sum(isinstance(x, byte_level.TextEncoder) for x in gc.get_objects())] * len(batch)})
+
+    docs = spark.range(80).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert prefix_bpe.encode_texts(docs, byte_level.tokenizer_text()).agg({"n_tokens": "min"}).first()[0] > 0
+    assert spark.range(80).mapInPandas(alive, "n long").agg({"n": "max"}).first()[0] == 0
+
+
 def test_store_gives_back_every_document_in_order(spark, tmp_path):
     definition = byte_level.tokenizer_text()
     library = Tokenizer.from_str(definition)
