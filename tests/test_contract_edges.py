@@ -70,6 +70,17 @@ def test_silhouette_meets_every_two_points_once(spark, monkeypatch):
     assert abs(cluster_metrics.silhouette(df).first()[0] - np.mean(each)) < 1e-9
 
 
+def test_distance_sums_of_copies_and_far_points_are_exact(monkeypatch):
+    monkeypatch.setattr(cluster_metrics, "_TILE", 8)
+    rng = np.random.default_rng(9)
+    a = rng.normal(size=(60, 3)) * rng.choice([0.01, 1, 100], (60, 1))
+    b = np.concatenate([a[:30], np.tile(a[30], (20, 1)), -a[:10]])
+    in_a, in_b = np.eye(2)[rng.integers(0, 2, 60)], np.eye(2)[rng.integers(0, 2, 60)]
+    far = np.sqrt(((a[:, None] - b) ** 2).sum(-1))
+    of_a, of_b = cluster_metrics._distance_sums(a, b, in_a, in_b)
+    assert np.allclose(of_a, far @ in_b, rtol=1e-9) and np.allclose(of_b, far.T @ in_a, rtol=1e-9)
+
+
 def test_silhouette_copies_each_point_to_few_blocks():
     copies = [cluster_metrics._blocks(n, 1000) for n in (100_000, 1_000_000)]
     assert copies[0] <= 45 and copies[1] <= 45
